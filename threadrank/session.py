@@ -84,3 +84,15 @@ def release_scratch(spark: SparkSession, since: int) -> None:
         path = _made_paths.pop()
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(conf).delete(jpath, True)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and read it back.
+
+    The path must not exist yet: a job never replaces data it did not make.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
