@@ -129,9 +129,13 @@ def _payloads_agree(rows: DataFrame) -> bool:
     return mixed.isEmpty()
 
 
-def _accepted_by_forest(rows: DataFrame) -> DataFrame:
-    """Accepted deliveries (``seq``) via the latest-earlier-delivery forest."""
-    replies = rows.where(~F.col("anchored") & F.col("parent_comment_id").isNotNull()).select(
+def _accepted_by_forest(rows: DataFrame, known_parent: F.Column) -> DataFrame:
+    """Accepted deliveries (``seq``) via the latest-earlier-delivery forest.
+
+    ``known_parent`` is true for rows whose parent comment was accepted in an
+    earlier, already stored part of the map: they are accepted terminals.
+    """
+    replies = rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
         "seq", "parent_comment_id"
     )
     earlier = rows.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("prior_seq"))
@@ -141,20 +145,21 @@ def _accepted_by_forest(rows: DataFrame) -> DataFrame:
         .groupBy("seq")
         .agg(F.max("prior_seq").alias("link"))
     )
-    nodes = rows.select("seq", "anchored").join(links, "seq", "left").select(
+    terminal = F.col("anchored") | known_parent
+    nodes = rows.select("seq", terminal.alias("terminal")).join(links, "seq", "left").select(
         F.col("seq").alias("node"),
-        F.when(~F.col("anchored"), F.col("link")).alias("ptr"),
-        F.col("anchored").alias("value"),
+        F.when(~F.col("terminal"), F.col("link")).alias("ptr"),
+        F.col("terminal").alias("value"),
     )
     return climb(nodes).where(F.col("value")).select(F.col("node").alias("seq"))
 
 
-def _accepted_by_levels(rows: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+def _accepted_by_levels(rows: DataFrame, known_parent: F.Column, max_rounds: int = 1_000_000) -> DataFrame:
     """Accepted deliveries (``seq``) by semi-naive iteration, one level per round."""
-    accepted = cut(rows.where(F.col("anchored")).select("seq", "comment_id"), "accepted")
+    accepted = cut(rows.where(F.col("anchored") | known_parent).select("seq", "comment_id"), "accepted")
     parts = [accepted]
     pending = cut(
-        rows.where(~F.col("anchored") & F.col("parent_comment_id").isNotNull()).select(
+        rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
             "seq", "comment_id", "parent_comment_id"
         ),
         "pending",
@@ -178,33 +183,58 @@ def _accepted_by_levels(rows: DataFrame, max_rounds: int = 1_000_000) -> DataFra
     return _union_all(parts).select("seq")
 
 
-def resolve_roots(posts: DataFrame, comments: DataFrame) -> DataFrame:
+def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The root map: one row per accepted comment delivery.
 
     Columns: seq, ts, comment_id, post_id (the root post), depth (1 for a
     direct comment), user_id, batch_no.
+
+    ``known`` is an already resolved root map of earlier deliveries (every
+    one of them arrived before every row of ``comments``); ``posts`` must
+    hold all posts so far. The result then covers only ``comments``, exactly
+    as if everything had been resolved at once, which is how a stored map is
+    extended one micro-batch at a time.
     """
-    rows = cut(anchor_comments(posts, comments), "anchored")
+    rows = anchor_comments(posts, comments)
+    if known is not None:
+        stored = known.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(
+            F.min_by("post_id", "seq").alias("known_root"), F.min_by("depth", "seq").alias("known_depth")
+        )
+        rows = rows.join(stored, "parent_comment_id", "left")
+    else:
+        rows = rows.withColumns(
+            {"known_root": F.lit(None).cast("bigint"), "known_depth": F.lit(None).cast("bigint")}
+        )
+    rows = cut(rows, "anchored")
+    known_parent = F.col("known_root").isNotNull() & ~F.col("anchored")
     if _payloads_agree(rows):
-        accepted_seq = _accepted_by_forest(rows)
+        accepted_seq = _accepted_by_forest(rows, known_parent)
     else:
-        accepted_seq = _accepted_by_levels(rows)
+        accepted_seq = _accepted_by_levels(rows, known_parent)
     accepted = cut(rows.join(accepted_seq, "seq", "left_semi"), "accepted_rows")
     first_accepted = accepted.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(
         F.min("seq").alias("parent_seq")
     )
+    terminal = F.col("anchored") | known_parent
     nodes = accepted.join(first_accepted, "parent_comment_id", "left").select(
         F.col("seq").alias("node"),
-        F.when(~F.col("anchored"), F.col("parent_seq")).alias("ptr"),
-        F.when(F.col("anchored"), F.col("parent_post_id")).alias("value"),
+        F.when(~terminal, F.col("parent_seq")).alias("ptr"),
+        F.when(
+            F.col("anchored"), F.struct(F.col("parent_post_id").alias("root"), F.lit(1).cast("bigint").alias("base"))
+        )
+        .when(
+            known_parent,
+            F.struct(F.col("known_root").alias("root"), (F.col("known_depth") + 1).cast("bigint").alias("base")),
+        )
+        .alias("value"),
     )
     found = climb(nodes)
     return accepted.join(found.withColumnRenamed("node", "seq"), "seq").select(
         "seq",
         "ts",
         "comment_id",
-        F.col("value").alias("post_id"),
-        (F.col("hops") + F.lit(1)).alias("depth"),
+        F.col("value.root").alias("post_id"),
+        (F.col("hops") + F.col("value.base")).alias("depth"),
         "user_id",
         "batch_no",
     )
