@@ -283,10 +283,26 @@ def thread_depth_counts(roots: DataFrame) -> DataFrame:
     return roots.groupBy("depth").agg(F.count("*").cast("bigint").alias("n_rows"))
 
 
-def approx_thread_commenters(roots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct commenters per thread (relative error ``rsd``)."""
-    return roots.groupBy("post_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("commenters")
+def approx_thread_commenters(roots: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+    """Distinct commenters per thread, estimated within a few percent.
+
+    Every thread gets a HyperLogLog++ sketch (relative standard error
+    ``rsd``), merged map-side so a hot thread never gathers in one task. A
+    sketch can be off by one or two on tiny threads, where that is far more
+    than a few percent, so threads estimated below ``exact_below`` are counted
+    exactly; hot threads are never among them.
+    """
+    est = roots.groupBy("post_id").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    small = est.where(F.col("estimate") < exact_below).select("post_id")
+    exact = (
+        roots.join(small, "post_id", "left_semi")
+        .select("post_id", "user_id")
+        .distinct()
+        .groupBy("post_id")
+        .agg(F.count("user_id").alias("exact"))
+    )
+    return est.join(exact, "post_id", "left").select(
+        "post_id", F.coalesce("exact", "estimate").cast("bigint").alias("commenters")
     )
 
 

@@ -60,7 +60,8 @@ def run_stream(
     return writer.trigger(processingTime=processing_time).start()
 
 
-def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file stream of landed Parquet batches at ``path``, one file per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
@@ -162,7 +163,7 @@ def stream_snapshot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = scratch_path(spark, "snapshot_job")
     schema = read_table(spark, data_dir, "snapshots").schema
-    run_stream(_stream(spark, table_glob(data_dir, "snapshots"), schema), snapshot_batch(out), f"{out}/_checkpoint")
+    run_stream(file_stream(spark, table_glob(data_dir, "snapshots"), schema), snapshot_batch(out), f"{out}/_checkpoint")
     return snapshot_scores_table(spark, out)
 
 
@@ -263,7 +264,7 @@ def stream_comment_post_map(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = scratch_path(spark, "comment_state_job")
     schema = read_table(spark, data_dir, "comments").schema
-    run_stream(_stream(spark, table_glob(data_dir, "comments"), schema), comment_state_batch(out), f"{out}/_checkpoint")
+    run_stream(file_stream(spark, table_glob(data_dir, "comments"), schema), comment_state_batch(out), f"{out}/_checkpoint")
     direct = direct_comment_table(spark, out)
     replies = reply_post_table(spark, out).join(direct.select("comment_id"), "comment_id", "left_anti")
     return direct.unionByName(replies)
@@ -303,7 +304,7 @@ def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = scratch_path(spark, "feed_landing_job")
     schema = read_table(spark, data_dir, "feed_lines").schema
-    run_stream(_stream(spark, table_glob(data_dir, "feed_lines"), schema), landing_batch(out), f"{out}/_checkpoint")
+    run_stream(file_stream(spark, table_glob(data_dir, "feed_lines"), schema), landing_batch(out), f"{out}/_checkpoint")
     return read_or_empty(spark, f"{out}/status", STATUS_SCHEMA).select("seq", "batch_no", "topic", "status")
 
 
@@ -429,8 +430,8 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     out = scratch_path(spark, "leaderboard_job")
     p_schema = read_table(spark, data_dir, "posts").schema
     c_schema = read_table(spark, data_dir, "comments").schema
-    source = _topic_rows(_stream(spark, table_glob(data_dir, "posts"), p_schema), "posts").unionByName(
-        _topic_rows(_stream(spark, table_glob(data_dir, "comments"), c_schema), "comments")
+    source = _topic_rows(file_stream(spark, table_glob(data_dir, "posts"), p_schema), "posts").unionByName(
+        _topic_rows(file_stream(spark, table_glob(data_dir, "comments"), c_schema), "comments")
     )
     run_stream(source, leaderboard_batch(out, k), f"{out}/_checkpoint")
     if table_exists(spark, f"{out}/pending"):
@@ -457,6 +458,6 @@ def feed_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     out = scratch_path(spark, "feed_leaderboard_job")
     schema = read_table(spark, data_dir, "feed_lines").schema
     run_stream(
-        _stream(spark, table_glob(data_dir, "feed_lines"), schema), feed_leaderboard_batch(out, k), f"{out}/_checkpoint"
+        file_stream(spark, table_glob(data_dir, "feed_lines"), schema), feed_leaderboard_batch(out, k), f"{out}/_checkpoint"
     )
     return change_rows(read_or_empty(spark, f"{out}/changes", CHANGES_SCHEMA))
