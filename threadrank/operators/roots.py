@@ -207,7 +207,20 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
         )
     rows = cut(rows, "anchored")
     known_parent = F.col("known_root").isNotNull() & ~F.col("anchored")
+    terminal_value = (
+        F.when(
+            F.col("anchored"),
+            F.struct(F.col("parent_post_id").alias("root"), F.lit(1).cast("bigint").alias("base")),
+        )
+        .when(
+            known_parent,
+            F.struct(F.col("known_root").alias("root"), (F.col("known_depth") + 1).cast("bigint").alias("base")),
+        )
+    )
     if _payloads_agree(rows):
+        found = _roots_by_forest(rows, known_parent, terminal_value)
+        if found is not None:
+            return found
         accepted_seq = _accepted_by_forest(rows, known_parent)
     else:
         accepted_seq = _accepted_by_levels(rows, known_parent)
@@ -219,16 +232,12 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
     nodes = accepted.join(first_accepted, "parent_comment_id", "left").select(
         F.col("seq").alias("node"),
         F.when(~terminal, F.col("parent_seq")).alias("ptr"),
-        F.when(
-            F.col("anchored"), F.struct(F.col("parent_post_id").alias("root"), F.lit(1).cast("bigint").alias("base"))
-        )
-        .when(
-            known_parent,
-            F.struct(F.col("known_root").alias("root"), (F.col("known_depth") + 1).cast("bigint").alias("base")),
-        )
-        .alias("value"),
+        terminal_value.alias("value"),
     )
-    found = climb(nodes)
+    return _root_rows(accepted, climb(nodes))
+
+
+def _root_rows(accepted: DataFrame, found: DataFrame) -> DataFrame:
     return accepted.join(found.withColumnRenamed("node", "seq"), "seq").select(
         "seq",
         "ts",
@@ -238,3 +247,40 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
         "user_id",
         "batch_no",
     )
+
+
+def _roots_by_forest(rows: DataFrame, known_parent: F.Column, terminal_value: F.Column) -> DataFrame | None:
+    """Acceptance, roots and depths in one climb over latest-earlier-delivery links.
+
+    The root and depth reached through the latest earlier delivery of the
+    parent equal those of its earliest accepted delivery unless some comment
+    has accepted deliveries of which only some are anchored to a post (a post
+    that arrived between two deliveries). That case is detected afterwards;
+    the caller then resolves roots in a second climb over chosen parents.
+    """
+    replies = rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
+        "seq", "parent_comment_id"
+    )
+    earlier = rows.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("prior_seq"))
+    links = (
+        replies.join(earlier, "parent_comment_id")
+        .where(F.col("prior_seq") < F.col("seq"))
+        .groupBy("seq")
+        .agg(F.max("prior_seq").alias("link"))
+    )
+    terminal = F.col("anchored") | known_parent
+    nodes = rows.select("seq", terminal.alias("terminal"), terminal_value.alias("tv")).join(links, "seq", "left").select(
+        F.col("seq").alias("node"),
+        F.when(~F.col("terminal"), F.col("link")).alias("ptr"),
+        F.col("tv").alias("value"),
+    )
+    found = cut(climb(nodes).where(F.col("value").isNotNull()), "forest_roots")
+    accepted = rows.join(found.select(F.col("node").alias("seq")), "seq", "left_semi")
+    mixed = (
+        accepted.groupBy("comment_id")
+        .agg(F.count_distinct(F.col("anchored") | known_parent).alias("kinds"))
+        .where(F.col("kinds") > 1)
+    )
+    if not mixed.isEmpty():
+        return None
+    return _root_rows(accepted, found)
