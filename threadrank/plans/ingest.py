@@ -72,7 +72,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Feed lines parsed by the landing rules, for the statements below.
-_FEED = r"""
+PARSED_FEED_CTES = r"""
 WITH f AS (SELECT DISTINCT batch_no, seq, topic, value FROM feed_lines
            WHERE topic IN ('posts', 'comments', 'likes', 'friendships')),
 l AS (SELECT *, string_split(regexp_replace(value, '^[\r\n]+|[\r\n]+$', '', 'g'), '|') AS parts FROM f),
@@ -94,7 +94,7 @@ r AS (SELECT *,
 """
 
 INGEST_POSTS_SQL = (
-    _FEED
+    PARSED_FEED_CTES
     + """
 SELECT seq, batch_no, ts, ids[2] AS post_id, ids[3] AS user_id, parts[4] AS content, parts[5] AS user_name
 FROM r WHERE topic = 'posts' AND reason IS NULL
@@ -102,7 +102,7 @@ FROM r WHERE topic = 'posts' AND reason IS NULL
 )
 
 INGEST_COMMENTS_SQL = (
-    _FEED
+    PARSED_FEED_CTES
     + """
 SELECT seq, batch_no, ts, ids[2] AS comment_id, ids[3] AS user_id, parts[4] AS content, parts[5] AS user_name,
        NULLIF(ids[6], -1) AS parent_comment_id, NULLIF(ids[7], -1) AS parent_post_id
@@ -111,18 +111,18 @@ FROM r WHERE topic = 'comments' AND reason IS NULL
 )
 
 INGEST_LIKES_SQL = (
-    _FEED + "SELECT seq, batch_no, ts, ids[2] AS user_id, ids[3] AS comment_id FROM r WHERE topic = 'likes' AND reason IS NULL"
+    PARSED_FEED_CTES + "SELECT seq, batch_no, ts, ids[2] AS user_id, ids[3] AS comment_id FROM r WHERE topic = 'likes' AND reason IS NULL"
 )
 
 INGEST_FRIENDSHIPS_SQL = (
-    _FEED
+    PARSED_FEED_CTES
     + "SELECT seq, batch_no, ts, ids[2] AS user_id_1, ids[3] AS user_id_2 FROM r "
     + "WHERE topic = 'friendships' AND reason IS NULL"
 )
 
-FEED_REJECTS_SQL = _FEED + "SELECT seq, batch_no, topic, value, reason FROM r WHERE reason IS NOT NULL"
+FEED_REJECTS_SQL = PARSED_FEED_CTES + "SELECT seq, batch_no, topic, value, reason FROM r WHERE reason IS NOT NULL"
 
-ROUTE_FEED_SQL = _FEED + "SELECT batch_no, seq, topic, value FROM f"
+ROUTE_FEED_SQL = PARSED_FEED_CTES + "SELECT batch_no, seq, topic, value FROM f"
 
 
 def _parsed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Snapshot messages parsed by the snapshot rules, for the statements below.
-_SNAP = r"""
+PARSED_SNAPSHOT_CTES = r"""
 WITH s AS (SELECT DISTINCT batch_no, seq, value FROM snapshots),
 m AS (SELECT *, string_split(regexp_replace(value, '[\r\n]+$', ''), '>>') AS parts FROM s),
 t AS (SELECT *, parts[2:] AS elements,
@@ -189,12 +189,12 @@ sc AS (SELECT batch_no, post_id,
        FROM el GROUP BY batch_no, post_id)
 """
 
-INGEST_SNAPSHOTS_SQL = _SNAP + "SELECT seq, batch_no, as_of, post_id, elements FROM ok WHERE good"
-SNAPSHOT_REJECTS_SQL = _SNAP + "SELECT seq, batch_no, value FROM ok WHERE NOT good"
-SNAPSHOT_ELEMENTS_SQL = _SNAP + "SELECT seq, batch_no, pos, post_id, as_of, ts FROM el"
-SNAPSHOT_SCORES_SQL = _SNAP + "SELECT batch_no, post_id, score FROM sc"
+INGEST_SNAPSHOTS_SQL = PARSED_SNAPSHOT_CTES + "SELECT seq, batch_no, as_of, post_id, elements FROM ok WHERE good"
+SNAPSHOT_REJECTS_SQL = PARSED_SNAPSHOT_CTES + "SELECT seq, batch_no, value FROM ok WHERE NOT good"
+SNAPSHOT_ELEMENTS_SQL = PARSED_SNAPSHOT_CTES + "SELECT seq, batch_no, pos, post_id, as_of, ts FROM el"
+SNAPSHOT_SCORES_SQL = PARSED_SNAPSHOT_CTES + "SELECT batch_no, post_id, score FROM sc"
 SCORE_MESSAGES_SQL = (
-    _SNAP
+    PARSED_SNAPSHOT_CTES
     + """
 SELECT b.batch_no, coalesce(string_agg(CAST(sc.post_id AS VARCHAR) || ',' || CAST(sc.score AS VARCHAR), '>>'
                                        ORDER BY sc.post_id), 'None') AS message

@@ -23,6 +23,9 @@ from threadrank.operators import state as state_ops
 from threadrank.operators.leaderboard import leaderboard_boards
 from threadrank.operators.threads import thread_elements
 from threadrank.operators.roots import resolve_roots
+from threadrank.plans.ingest import PARSED_FEED_CTES
+from threadrank.plans.leaderboard import BOARDS_BY_ARRIVAL_CTES, EMITTED_ROWS_SQL
+from threadrank.plans.sql_common import THREAD_CTES
 from threadrank.session import prepare, scratch_path
 from threadrank.sources import feed as feed_src
 from threadrank.sources import snapshots as snap_src
@@ -461,3 +464,40 @@ def feed_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
         file_stream(spark, table_glob(data_dir, "feed_lines"), schema), feed_leaderboard_batch(out, k), f"{out}/_checkpoint"
     )
     return change_rows(read_or_empty(spark, f"{out}/changes", CHANGES_SCHEMA))
+
+
+# ---------------------------------------------------------------------------
+# Plain-SQL statements of the final tables, for the tests. The jobs must end
+# where the batch queries do, whatever the micro-batch cuts.
+
+APPEND_EVENTS_SQL = """
+SELECT DISTINCT seq, batch_no, 'post' AS kind, post_id AS id, ts FROM posts
+UNION
+SELECT DISTINCT seq, batch_no, 'comment' AS kind, comment_id AS id, ts FROM comments
+"""
+
+FEED_LANDING_SQL = (
+    PARSED_FEED_CTES
+    + """
+SELECT DISTINCT d.seq, d.batch_no, d.topic,
+       CASE WHEN d.topic NOT IN ('posts', 'comments', 'likes', 'friendships') THEN 'ignored'
+            WHEN r.reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status
+FROM (SELECT DISTINCT seq, batch_no, topic FROM feed_lines) d LEFT JOIN r ON r.seq = d.seq
+"""
+)
+
+FEED_LEADERBOARD_SQL = (
+    "WITH RECURSIVE "
+    + PARSED_FEED_CTES.strip()[len("WITH") :].strip()
+    + """,
+fposts AS (SELECT seq, batch_no, ts, ids[2] AS post_id, ids[3] AS user_id FROM r
+           WHERE topic = 'posts' AND reason IS NULL),
+fcomments AS (SELECT seq, batch_no, ts, ids[2] AS comment_id, ids[3] AS user_id,
+                     NULLIF(ids[6], -1) AS parent_comment_id, NULLIF(ids[7], -1) AS parent_post_id
+              FROM r WHERE topic = 'comments' AND reason IS NULL),
+"""
+    + THREAD_CTES.strip().replace("FROM posts", "FROM fposts").replace("FROM comments", "FROM fcomments")
+    + "\n"
+    + BOARDS_BY_ARRIVAL_CTES
+    + EMITTED_ROWS_SQL
+)
