@@ -44,6 +44,11 @@ def clock_micros(elements: DataFrame) -> int | None:
     return None if row is None else row["clock"]
 
 
+def horizon_start(clock: int, horizon_days: int = HORIZON_DAYS):
+    """The earliest time (exclusive) an element can have and still count at ``clock``."""
+    return F.timestamp_micros(F.lit(clock - horizon_days * DAY_MICROS).cast("bigint"))
+
+
 def _clock_lit(clock: int | None):
     return F.timestamp_micros(F.lit(clock).cast("bigint"))
 

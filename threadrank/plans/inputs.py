@@ -33,8 +33,16 @@ def _input_key(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tu
     return (id(spark.sparkContext), tuple(stamps))
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_posts(read_table(prepare(spark), data_dir, "posts"))
+def posts(spark: SparkSession, data_dir: str, after=None) -> DataFrame:
+    """Cleaned post deliveries; with ``after`` (a timestamp column), only later ones.
+
+    The bound is applied before copies are dropped (copies are identical), so
+    it reaches the Parquet scan.
+    """
+    raw = read_table(prepare(spark), data_dir, "posts")
+    if after is not None:
+        raw = raw.where(F.col("ts") > after)
+    return clean_posts(raw)
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +73,15 @@ def forget_root_maps() -> None:
     _root_maps.clear()
 
 
-def elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thread elements of ``data_dir``: seq, post_id, ts, is_post, batch_no."""
-    return thread_elements(posts(spark, data_dir), root_map(spark, data_dir))
+def elements(spark: SparkSession, data_dir: str, after=None) -> DataFrame:
+    """Thread elements of ``data_dir``: seq, post_id, ts, is_post, batch_no.
+
+    With ``after`` (a timestamp column), only elements later than it.
+    """
+    roots = root_map(spark, data_dir)
+    if after is not None:
+        roots = roots.where(F.col("ts") > after)
+    return thread_elements(posts(spark, data_dir, after), roots)
 
 
 def batches_per_bucket(spark: SparkSession, data_dir: str, rows_per_bucket: int = 200_000) -> int:

@@ -37,10 +37,21 @@ def element_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 ELEMENT_AGES_SQL = with_threads(_AGES + "SELECT seq, post_id, ts, age AS age_days, 10 - age AS score FROM ages")
 
 
+def _recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int | None]:
+    """Elements that can still count at the final clock, and the clock.
+
+    The horizon bound is applied to the raw tables so it reaches the scans.
+    """
+    clock = ops.clock_micros(inputs.elements(spark, data_dir))
+    if clock is None:
+        return inputs.elements(spark, data_dir), None
+    return inputs.elements(spark, data_dir, after=ops.horizon_start(clock)), clock
+
+
 def active_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements younger than ten days at the final clock (future ones included)."""
-    elements = inputs.elements(spark, data_dir)
-    return ops.active_elements(elements, ops.clock_micros(elements))
+    elements, clock = _recent(spark, data_dir)
+    return ops.active_elements(elements, clock)
 
 
 ACTIVE_ELEMENTS_SQL = with_threads(_AGES + "SELECT seq, post_id, ts FROM ages WHERE age < 10")
@@ -48,8 +59,8 @@ ACTIVE_ELEMENTS_SQL = with_threads(_AGES + "SELECT seq, post_id, ts FROM ages WH
 
 def post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score per thread at the final clock over its active elements."""
-    elements = inputs.elements(spark, data_dir)
-    return ops.post_scores(elements, ops.clock_micros(elements))
+    elements, clock = _recent(spark, data_dir)
+    return ops.post_scores(elements, clock)
 
 
 POST_SCORES_SQL = with_threads(
@@ -59,8 +70,8 @@ POST_SCORES_SQL = with_threads(
 
 def top_k_posts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The three highest-scoring threads at the final clock."""
-    elements = inputs.elements(spark, data_dir)
-    return ops.top_k(ops.post_scores(elements, ops.clock_micros(elements)), k)
+    elements, clock = _recent(spark, data_dir)
+    return ops.top_k(ops.post_scores(elements, clock), k)
 
 
 TOP_K_POSTS_SQL = with_threads(
