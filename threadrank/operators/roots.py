@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadrank.session import cut
+from threadrank.session import cut, cut_split
 from threadrank.sources.tables import clean_comments, clean_posts
 
 ROOT_MAP_COLUMNS = ["seq", "ts", "comment_id", "post_id", "depth"]
@@ -47,21 +47,26 @@ def climb(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     terminal) and ``value`` (meaningful at terminals). Every ``ptr`` must name
     an existing node and chains must not loop. Returns ``node``, ``value`` of
     its terminal and ``hops``, the number of edges walked.
+
+    Each round is written once, split into finished and still-climbing rows;
+    finished rows are never rewritten, and the round loop stops when no
+    climbing rows were written.
     """
     value_type = nodes.schema["value"].dataType.simpleString()
-    state = cut(
+    done, active = cut_split(
         nodes.select(
             "node",
             "ptr",
             F.when(F.col("ptr").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("hops"),
             F.when(F.col("ptr").isNull(), F.col("value")).alias("value"),
+            F.col("ptr").isNull().alias("finished"),
         ),
+        "finished",
         "climb",
     )
-    done_parts = [state.where(F.col("ptr").isNull()).select("node", "hops", "value")]
-    active = state.where(F.col("ptr").isNotNull()).select("node", "ptr", "hops")
+    done_parts = [done.select("node", "hops", "value")] if done is not None else []
     for _ in range(max_rounds):
-        if active.isEmpty():
+        if active is None:
             break
         lookup = _union_all(
             [part.select("node", F.lit(None).cast("bigint").alias("ptr"), "hops", "value") for part in done_parts]
@@ -72,19 +77,22 @@ def climb(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("hops").alias("t_hops"),
             F.col("value").alias("t_value"),
         )
-        step = cut(
-            active.join(lookup, active["ptr"] == lookup["t_node"], "inner").select(
-                "node",
-                F.col("t_ptr").alias("ptr"),
-                (F.col("hops") + F.col("t_hops")).alias("hops"),
-                F.col("t_value").alias("value"),
-            ),
-            "climb",
+        step = active.join(lookup, active["ptr"] == lookup["t_node"], "inner").select(
+            "node",
+            F.col("t_ptr").alias("ptr"),
+            (F.col("hops") + F.col("t_hops")).alias("hops"),
+            F.col("t_value").alias("value"),
+            F.col("t_ptr").isNull().alias("finished"),
         )
-        done_parts.append(step.where(F.col("ptr").isNull()).select("node", "hops", "value"))
-        active = step.where(F.col("ptr").isNotNull()).select("node", "ptr", "hops")
+        done, active = cut_split(step, "finished", "climb")
+        if done is not None:
+            done_parts.append(done.select("node", "hops", "value"))
+        if active is not None:
+            active = active.select("node", "ptr", "hops")
     else:
         raise RuntimeError("pointer chains did not end; the input has a cycle")
+    if not done_parts:
+        return nodes.select("node", F.lit(0).cast("bigint").alias("hops"), "value").where(F.lit(False))
     return _union_all(done_parts)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadrank.session import cut
+from threadrank.session import cut, cut_split
 
 
 def direct_comments(comments: DataFrame) -> DataFrame:
@@ -174,17 +174,24 @@ def _cycles_functional(edges: DataFrame) -> DataFrame:
         edges.select(F.col("src").alias("node")), "node", "left_anti"
     ).distinct()
     active = cut(edges.select(F.col("src").alias("node"), F.col("dst").alias("ptr")), "cycle_walk")
-    finished = cut(ends, "cycle_done")
+    finished = [cut(ends, "cycle_done")]
     while True:
-        lookup = active.select(F.col("node").alias("ptr"), F.col("ptr").alias("next")).unionByName(
-            finished.select(F.col("node").alias("ptr"), F.lit(None).cast("bigint").alias("next"))
+        lookup = active.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
+        for part in finished:
+            lookup = lookup.unionByName(
+                part.select(F.col("node").alias("ptr"), F.lit(None).cast("bigint").alias("next"))
+            )
+        step = active.join(lookup, "ptr").select(
+            "node", F.col("next").alias("ptr"), F.col("next").isNull().alias("finished")
         )
-        step = cut(active.join(lookup, "ptr").select("node", F.col("next").alias("ptr")), "cycle_walk")
-        done_now = step.where(F.col("ptr").isNull()).select("node")
-        active = step.where(F.col("ptr").isNotNull())
-        if done_now.isEmpty():
+        done_now, still = cut_split(step, "finished", "cycle_walk")
+        if still is None:
+            active = step.where(F.lit(False)).select("node", "ptr")
             break
-        finished = cut(finished.unionByName(done_now), "cycle_done")
+        active = still.select("node", "ptr")
+        if done_now is None:
+            break
+        finished.append(done_now.select("node"))
     looping = cut(active, "looping")
     n = looping.count()
     # ``looping`` holds successors after some doublings; restart from one-step

@@ -64,6 +64,31 @@ def cut(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def cut_split(df: DataFrame, flag: str, name: str = "step") -> tuple[DataFrame | None, DataFrame | None]:
+    """Materialise ``df`` split by the boolean column ``flag``.
+
+    Returns the rows where ``flag`` is true and where it is false (without the
+    column), or None for a side with no rows. The table is written once,
+    partitioned by ``flag``, so whether a side is empty is known from the
+    folders written, without another Spark job.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    _made_paths.append(path)
+    sides = []
+    for value in ("true", "false"):
+        side = f"{path}/{flag}={value}"
+        sides.append(spark.read.parquet(side) if _exists(spark, side) else None)
+    return sides[0], sides[1]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 _made_paths: list[str] = []
 
 
