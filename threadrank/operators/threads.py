@@ -285,6 +285,13 @@ def thread_stats(posts: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def thread_daily_comments(roots: DataFrame) -> DataFrame:
+    """Accepted comment deliveries per thread and UTC day of their time: ``post_id, day, n_comments``."""
+    return roots.groupBy("post_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").cast("bigint").alias("n_comments")
+    )
+
+
 def thread_depth_counts(roots: DataFrame) -> DataFrame:
     """Accepted comment deliveries per reply depth."""
     return roots.groupBy("depth").agg(F.count("*").cast("bigint").alias("n_rows"))

@@ -177,6 +177,16 @@ GROUP BY ids.post_id
 )
 
 
+def thread_daily_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted comment deliveries per thread and day, to follow how threads grow."""
+    return ops.thread_daily_comments(inputs.root_map(spark, data_dir))
+
+
+THREAD_DAILY_COMMENTS_SQL = with_threads(
+    "SELECT post_id, CAST(ts AS DATE) AS day, count(*) AS n_comments FROM roots GROUP BY post_id, CAST(ts AS DATE)"
+)
+
+
 def thread_depth_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted comment deliveries per reply depth."""
     return ops.thread_depth_counts(inputs.root_map(spark, data_dir))

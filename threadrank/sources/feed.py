@@ -59,6 +59,21 @@ LAYOUTS: dict[str, tuple[int, list[tuple[str, str, int]]]] = {
 REJECT_REASONS = ("short line", "bad time", "bad id")
 
 
+def wire_lines(spark, path: str, topic: str, streaming: bool = True) -> DataFrame:
+    """Raw wire lines of one topic from text files (one event per line) as feed rows.
+
+    Text files carry no arrival numbers, so ``seq`` and ``batch_no`` are null;
+    a landing step that assigns them makes the rows usable by the parsers.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path).select(
+        F.lit(None).cast("bigint").alias("batch_no"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(topic).alias("topic"),
+        F.col("value"),
+    )
+
+
 def route(feed: DataFrame) -> DataFrame:
     """Feed rows on the four topics, one row per ``seq``; other topics are ignored."""
     return deliveries(feed.where(F.col("topic").isin(*TOPICS))).select("batch_no", "seq", "topic", "value")
