@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadrank.session import cut, cut_split
+from threadrank.session import cut, cut_grid
 from threadrank.sources.tables import clean_comments, clean_posts
 
 ROOT_MAP_COLUMNS = ["seq", "ts", "comment_id", "post_id", "depth"]
@@ -48,29 +48,51 @@ def climb(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     an existing node and chains must not loop. Returns ``node``, ``value`` of
     its terminal and ``hops``, the number of edges walked.
 
-    Each round is written once, split into finished and still-climbing rows;
-    finished rows are never rewritten, and the round loop stops when no
-    climbing rows were written.
+    Each round is written once, split into finished and still-climbing rows,
+    and finished rows are never rewritten. Only nodes with a child can ever be
+    a pointer's target (an ancestor of a target is one too), so they are kept
+    apart and only they are read as the lookup side of the next rounds; in a
+    reply forest most nodes are leaves.
     """
     value_type = nodes.schema["value"].dataType.simpleString()
-    done, active = cut_split(
-        nodes.select(
-            "node",
-            "ptr",
-            F.when(F.col("ptr").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("hops"),
-            F.when(F.col("ptr").isNull(), F.col("value")).alias("value"),
-            F.col("ptr").isNull().alias("finished"),
-        ),
-        "finished",
-        "climb",
+    parents = nodes.where(F.col("ptr").isNotNull()).select(F.col("ptr").alias("node")).distinct()
+    tagged = nodes.join(parents.withColumn("has_child", F.lit(True)), "node", "left").select(
+        "node",
+        "ptr",
+        F.when(F.col("ptr").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("hops"),
+        F.when(F.col("ptr").isNull(), F.col("value")).alias("value"),
+        F.col("ptr").isNull().alias("finished"),
+        F.coalesce("has_child", F.lit(False)).alias("has_child"),
     )
-    done_parts = [done.select("node", "hops", "value")] if done is not None else []
+    grid = cut_grid(tagged, "finished", "has_child", "climb")
+    done_parts: list[DataFrame] = []
+    lookup_parts: list[DataFrame] = []
+
+    def collect(grid) -> DataFrame | None:
+        for has_child in (True, False):
+            part = grid[(True, has_child)]
+            if part is not None:
+                done_parts.append(part.select("node", "hops", "value"))
+                if has_child:
+                    lookup_parts.append(part.select("node", "hops", "value"))
+        climbing = [
+            grid[(False, h)].select("node", "ptr", "hops", F.lit(h).alias("has_child"))
+            for h in (True, False)
+            if grid[(False, h)] is not None
+        ]
+        return _union_all(climbing) if climbing else None
+
+    active = collect(grid)
     for _ in range(max_rounds):
         if active is None:
             break
         lookup = _union_all(
-            [part.select("node", F.lit(None).cast("bigint").alias("ptr"), "hops", "value") for part in done_parts]
-            + [active.select("node", "ptr", "hops", F.lit(None).cast(value_type).alias("value"))]
+            [part.select("node", F.lit(None).cast("bigint").alias("ptr"), "hops", "value") for part in lookup_parts]
+            + [
+                active.where(F.col("has_child")).select(
+                    "node", "ptr", "hops", F.lit(None).cast(value_type).alias("value")
+                )
+            ]
         ).select(
             F.col("node").alias("t_node"),
             F.col("ptr").alias("t_ptr"),
@@ -83,12 +105,9 @@ def climb(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("hops") + F.col("t_hops")).alias("hops"),
             F.col("t_value").alias("value"),
             F.col("t_ptr").isNull().alias("finished"),
+            "has_child",
         )
-        done, active = cut_split(step, "finished", "climb")
-        if done is not None:
-            done_parts.append(done.select("node", "hops", "value"))
-        if active is not None:
-            active = active.select("node", "ptr", "hops")
+        active = collect(cut_grid(step, "finished", "has_child", "climb"))
     else:
         raise RuntimeError("pointer chains did not end; the input has a cycle")
     if not done_parts:

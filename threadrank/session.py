@@ -72,15 +72,30 @@ def cut_split(df: DataFrame, flag: str, name: str = "step") -> tuple[DataFrame |
     partitioned by ``flag``, so whether a side is empty is known from the
     folders written, without another Spark job.
     """
+    sides = cut_grid(df, flag, None, name)
+    return sides[(True, None)], sides[(False, None)]
+
+
+def cut_grid(
+    df: DataFrame, flag: str, second: str | None, name: str = "step"
+) -> dict[tuple[bool, bool | None], DataFrame | None]:
+    """Like :func:`cut_split`, split by one or two boolean columns.
+
+    Returns a DataFrame (or None when empty) per combination of values.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    cols = [flag] if second is None else [flag, second]
+    df.write.mode("errorifexists").partitionBy(*cols).parquet(path)
     _made_paths.append(path)
-    sides = []
-    for value in ("true", "false"):
-        side = f"{path}/{flag}={value}"
-        sides.append(spark.read.parquet(side) if _exists(spark, side) else None)
-    return sides[0], sides[1]
+    out: dict[tuple[bool, bool | None], DataFrame | None] = {}
+    for a in (True, False):
+        for b in (None,) if second is None else (True, False):
+            side = f"{path}/{flag}={str(a).lower()}"
+            if b is not None:
+                side += f"/{second}={str(b).lower()}"
+            out[(a, b)] = spark.read.parquet(side) if _exists(spark, side) else None
+    return out
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
