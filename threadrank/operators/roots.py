@@ -222,6 +222,16 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
     as if everything had been resolved at once, which is how a stored map is
     extended one micro-batch at a time.
     """
+    if known is not None:
+        # Extending a stored map: look up only the posts and parent comments
+        # this batch names, never aggregate the whole history.
+        batch = clean_comments(comments)
+        named_posts = batch.select(F.col("parent_post_id").alias("post_id")).where(F.col("post_id").isNotNull())
+        posts = posts.join(named_posts.distinct(), "post_id", "left_semi")
+        named_parents = batch.select(F.col("parent_comment_id").alias("comment_id")).where(
+            F.col("comment_id").isNotNull()
+        )
+        known = known.join(named_parents.distinct(), "comment_id", "left_semi")
     rows = anchor_comments(posts, comments)
     if known is not None:
         stored = known.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(

@@ -26,7 +26,7 @@ from threadrank.operators.roots import resolve_roots
 from threadrank.plans.ingest import PARSED_FEED_CTES
 from threadrank.plans.leaderboard import BOARDS_BY_ARRIVAL_CTES, EMITTED_ROWS_SQL
 from threadrank.plans.sql_common import THREAD_CTES
-from threadrank.session import prepare, scratch_path
+from threadrank.session import cut, prepare, scratch_path
 from threadrank.sources import feed as feed_src
 from threadrank.sources import snapshots as snap_src
 from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, read_table
@@ -318,6 +318,9 @@ CHANGES_SCHEMA = (
     "seq bigint, ts timestamp, batch_no bigint, board array<struct<post_id:bigint,score:bigint>>, part bigint"
 )
 ELEMENTS_SCHEMA = "seq bigint, post_id bigint, ts timestamp, is_post boolean, batch_no bigint, part bigint"
+LAST_BOARD_SCHEMA = (
+    "board array<struct<post_id:bigint,score:bigint>>, slot bigint, part bigint, version bigint"
+)
 
 
 def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int = 3) -> None:
@@ -352,11 +355,27 @@ def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int
     if oldest is None:
         return
     window = elements.where(micros("ts") > F.lit(oldest - HORIZON_DAYS * DAY_MICROS))
-    changes = read_or_empty(spark, f"{out_dir}/changes", CHANGES_SCHEMA).where(before)
-    last = changes.agg(F.max_by("board", "seq").alias("board")).first()
+    # The last emitted board lives in a small table with one version per
+    # micro-batch that emitted, so the change log itself is never scanned.
+    last_path = f"{out_dir}/last_board"
+    last = (
+        read_or_empty(spark, last_path, LAST_BOARD_SCHEMA)
+        .where(F.col("version") < F.lit(start))
+        .agg(F.max_by("board", "version").alias("board"))
+        .first()
+    )
     previous = None if last is None or last["board"] is None else [(r["post_id"], r["score"]) for r in last["board"]]
-    boards = leaderboard_boards(window, k=k, order="arrival", emit_after_seq=start - 1, previous=previous)
+    boards = cut(
+        leaderboard_boards(window, k=k, order="arrival", emit_after_seq=start - 1, previous=previous), "new_changes"
+    )
     append_new(boards.withColumn("part", part_of()), f"{out_dir}/changes")
+    newest = boards.agg(F.max_by("board", "seq").alias("board")).where(F.col("board").isNotNull())
+    append_versions(
+        newest.withColumn("slot", F.lit(0).cast("bigint")).withColumn("part", F.lit(0).cast("bigint")),
+        last_path,
+        ("slot",),
+        start,
+    )
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
