@@ -193,8 +193,10 @@ def comment_state_batch(out_dir: str, preview_rows: int = 50) -> Callable[[DataF
         rows = state_ops_rows(batch).withColumn("part", part_of())
         append_new(rows, f"{out_dir}/comment_log")
         parts = rows.select("part").distinct()
+        lo, hi = rows.agg(F.min("batch_no"), F.max("batch_no")).first()
         log = spark.read.parquet(f"{out_dir}/comment_log")
-        recent = log.join(F.broadcast(parts), "part", "left_semi")
+        # A touched key's latest batch lies in this micro-batch's batch range.
+        recent = log.join(F.broadcast(parts), "part", "left_semi").where(F.col("batch_no").between(lo, hi))
         keys = rows.select("comment_id").distinct()
 
         parents = state_ops.comment_parents_state(recent.join(keys, "comment_id", "left_semi"))
