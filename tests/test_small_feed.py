@@ -149,3 +149,21 @@ def test_bad_lines_are_rejected_and_text_is_kept(spark):
     assert str(post["ts"]) == "2010-03-01 10:00:00"
     status = {r["seq"]: r["status"] for r in feed.line_status(feed_frame(spark, rows)).collect()}
     assert status == {1: "rejected", 2: "rejected", 3: "rejected", 4: "accepted", 5: "ignored"}
+
+
+def test_reply_takes_root_of_earliest_accepted_delivery(spark):
+    ts = "2010-03-03T13:30:00.000+0000"
+    rows = SMALL_FEED[:5] + [
+        # Comment 20 names comment 11 and post 3, which has not arrived yet.
+        comment_line(2, 6, ts, 20, "11", "3"),
+        (2, 7, "posts", "2010-03-03T13:31:00.000+0000|3|103|third|Caio"),
+        # Delivered again after post 3: this delivery is anchored to post 3.
+        comment_line(2, 8, ts, 20, "11", "3"),
+        # A reply to 20 takes the root of 20's earliest accepted delivery.
+        comment_line(2, 9, ts, 21, "20", ""),
+    ]
+    _, _, roots = _roots(spark, rows)
+    got = {r["seq"]: (r["comment_id"], r["post_id"], r["depth"]) for r in roots.collect()}
+    assert got[6] == (20, 1, 2)
+    assert got[8] == (20, 3, 1)
+    assert got[9] == (21, 1, 3)
