@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from threadrank.session import cut, cut_grid
 from threadrank.sources.tables import clean_comments, clean_posts
 
-ROOT_MAP_COLUMNS = ["seq", "ts", "comment_id", "post_id", "depth"]
 
 
 def climb(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:

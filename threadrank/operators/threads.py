@@ -261,6 +261,8 @@ def _cycles_general(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         frontier = cut(step, "bfs")
         seen = cut(seen.unionByName(frontier), "bfs_seen")
         length += 1
+    if not found:
+        return edges.sparkSession.createDataFrame([], "comment_id bigint, cycle_length bigint")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
