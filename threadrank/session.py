@@ -12,6 +12,7 @@ local session without that setting gets a fresh temporary directory.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ def cut(df: DataFrame, name: str = "step") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    _made_paths.append(path)
+    _made().append(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -87,7 +88,7 @@ def cut_grid(
     path = scratch_path(spark, name)
     cols = [flag] if second is None else [flag, second]
     df.write.mode("errorifexists").partitionBy(*cols).parquet(path)
-    _made_paths.append(path)
+    _made().append(path)
     out: dict[tuple[bool, bool | None], DataFrame | None] = {}
     for a in (True, False):
         for b in (None,) if second is None else (True, False):
@@ -104,12 +105,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-_made_paths: list[str] = []
+class _Scratch(threading.local):
+    """Intermediate tables cut by the current thread, so that concurrent jobs
+    in one process never release each other's tables."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_scratch = _Scratch()
+
+
+def _made() -> list[str]:
+    return _scratch.paths
 
 
 def scratch_mark() -> int:
     """A marker for :func:`release_scratch`: the number of tables cut so far."""
-    return len(_made_paths)
+    return len(_made())
 
 
 def release_scratch(spark: SparkSession, since: int) -> None:
@@ -120,8 +133,9 @@ def release_scratch(spark: SparkSession, since: int) -> None:
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while len(_made_paths) > since:
-        path = _made_paths.pop()
+    made = _made()
+    while len(made) > since:
+        path = made.pop()
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(conf).delete(jpath, True)
 
