@@ -167,3 +167,22 @@ def test_reply_takes_root_of_earliest_accepted_delivery(spark):
     assert got[6] == (20, 1, 2)
     assert got[8] == (20, 3, 1)
     assert got[9] == (21, 1, 3)
+
+
+def test_wire_lines_from_text_files(spark, tmp_path):
+    from threadrank.sources import feed
+
+    # Made-up wire lines, one event per line, as a text landing folder.
+    folder = tmp_path / "comments"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text(
+        "2010-03-02T09:59:59.999+0000|11|103|direct|Caio||1\n"
+        "2010-03-02T10:00:00.000+0000|12|101|depth two|Ana|11|-1\n"
+        "2010-03-02T10:00:00.000+0000|oops|101|bad id|Ana|11|\n",
+        encoding="utf-8",
+    )
+    lines = feed.wire_lines(spark, str(folder), "comments", streaming=False)
+    parsed = feed.parse_lines(lines)
+    typed = {r["comment_id"]: (r["parent_comment_id"], r["parent_post_id"]) for r in feed.typed(parsed, "comments").collect()}
+    assert typed == {11: (None, 1), 12: (11, None)}
+    assert [r["reason"] for r in feed.rejects(parsed).collect()] == ["bad id"]
