@@ -173,26 +173,33 @@ def _cycles_functional(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col("dst").alias("node")).join(
         edges.select(F.col("src").alias("node")), "node", "left_anti"
     ).distinct()
-    active = cut(edges.select(F.col("src").alias("node"), F.col("dst").alias("ptr")), "cycle_walk")
+    # Only a comment that is somebody's parent can be a pointer's target.
+    parents = edges.select(F.col("dst").alias("node")).distinct().withColumn("has_child", F.lit(True))
+    active = cut(
+        edges.select(F.col("src").alias("node"), F.col("dst").alias("ptr"))
+        .join(parents, "node", "left")
+        .select("node", "ptr", F.coalesce("has_child", F.lit(False)).alias("has_child")),
+        "cycle_walk",
+    )
     finished = [cut(ends, "cycle_done")]
     while True:
-        lookup = active.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
+        lookup = active.where(F.col("has_child")).select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
         for part in finished:
             lookup = lookup.unionByName(
                 part.select(F.col("node").alias("ptr"), F.lit(None).cast("bigint").alias("next"))
             )
         step = active.join(lookup, "ptr").select(
-            "node", F.col("next").alias("ptr"), F.col("next").isNull().alias("finished")
+            "node", F.col("next").alias("ptr"), "has_child", F.col("next").isNull().alias("finished")
         )
         done_now, still = cut_split(step, "finished", "cycle_walk")
         if still is None:
             active = step.where(F.lit(False)).select("node", "ptr")
             break
-        active = still.select("node", "ptr")
+        active = still.select("node", "ptr", "has_child")
         if done_now is None:
             break
         finished.append(done_now.select("node"))
-    looping = cut(active, "looping")
+    looping = cut(active.select("node", "ptr"), "looping")
     n = looping.count()
     # ``looping`` holds successors after some doublings; restart from one-step
     # pointers so the image after 2^k steps is well defined for every node.

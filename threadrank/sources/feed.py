@@ -62,8 +62,9 @@ REJECT_REASONS = ("short line", "bad time", "bad id")
 def wire_lines(spark, path: str, topic: str, streaming: bool = True) -> DataFrame:
     """Raw wire lines of one topic from text files (one event per line) as feed rows.
 
-    Text files carry no arrival numbers, so ``seq`` and ``batch_no`` are null;
-    a landing step that assigns them makes the rows usable by the parsers.
+    Text files carry no arrival numbers, so ``seq`` and ``batch_no`` are null.
+    Pass the rows straight to :func:`parse_lines` (routing drops copies by
+    ``seq``, so it needs arrival numbers), or number them in a landing step.
     """
     reader = spark.readStream if streaming else spark.read
     return reader.text(path).select(
