@@ -73,37 +73,41 @@ def find_licenses(
     known = _template_keys(docs.sparkSession, templates)
     full = [t for t in known if len(t[1]) >= 2 * WINDOW - 1]
     short = [t for t in known if len(t[1]) < 2 * WINDOW - 1]
-    marked = docs.withColumn("_keys", shingles(F.col(text)))
-    keys = F.col("_keys")
 
     def places(values: Column, wanted: list[int], every: int = 1) -> Column:
         """Positions whose value is one of a template's."""
         at = F.transform(values, lambda v, i: F.when((i % every == 0) & v.isin(wanted), i))
         return F.filter(at, lambda i: i.isNotNull())
 
-    retrieved = [places(keys, sorted({k for t in short for k in t[1]}))] if short else []
-    for band in range(BANDS if full else 0):
-        retrieved.append(places(_band(keys, band), sorted({v for t in full for v in t[2][band]}), WINDOW // 2))
-    marked = marked.withColumn("_places", F.array_distinct(F.concat(*retrieved)))
+    def retrieved(keys: Column) -> Column:
+        """Positions in a text at which some template may be quoted."""
+        found = [places(keys, sorted({k for t in short for k in t[1]}))] if short else []
+        for band in range(BANDS if full else 0):
+            found.append(places(_band(keys, band), sorted({v for t in full for v in t[2][band]}), WINDOW // 2))
+        return F.array_distinct(F.concat(*found))
 
-    def best(name: str, wanted: list[int]) -> Column:
-        """The place around which most of a template's word runs are found."""
-        runs, reach = F.lit(wanted), len(wanted)
+    def best(keys: Column, at: Column, name: str, wanted: list[int]) -> Column:
+        """The place around which most of a template's word runs are found, if that is enough of them."""
+        reach = len(wanted)
 
-        def share(at: Column) -> Column:
-            start = F.greatest(at - F.lit(reach - 1), F.lit(0))
-            near = F.slice(keys, start + 1, F.lit(2 * reach + WINDOW))
-            return F.size(F.array_intersect(runs, near)) / F.lit(float(len(set(wanted))))
+        def share(place: Column) -> Column:
+            near = F.slice(keys, F.greatest(place - F.lit(reach - 1), F.lit(0)) + 1, F.lit(2 * reach + WINDOW))
+            return F.size(F.array_intersect(F.lit(wanted), near)) / F.lit(float(len(set(wanted))))
 
-        found = F.transform("_places", lambda at: F.struct(share(at).alias("share"), (-at).alias("before")))
-        return let(F.array_max(found), lambda m: F.when(m["share"] >= min_share, F.struct(F.lit(name).alias("license"), (-m["before"]).alias("word"), m["share"].alias("share"))))
+        found = F.transform(at, lambda place: F.struct(share(place).alias("share"), (-place).alias("before")))
+        named = let(F.array_max(found), lambda m: F.struct(F.lit(name).alias("license"), (-m["before"]).alias("word"), m["share"].alias("share")))
+        return let(named, lambda m: F.when(m["share"] >= min_share, m))
 
-    checked = F.filter(F.array(*[best(name, runs) for name, runs, _ in known]), lambda m: m.isNotNull())
     none = F.array().cast("array<struct<license:string,word:int,share:double>>")
-    return marked.withColumn("licenses", F.when(F.size("_places") == 0, none).otherwise(F.array_sort(checked))).drop("_keys", "_places")
 
+    def checked(keys: Column, at: Column) -> Column:
+        found = F.array(*[best(keys, at, name, runs) for name, runs, _ in known])
+        return F.when(F.size(at) == 0, none).otherwise(F.array_sort(F.filter(found, lambda m: m.isNotNull())))
+
+    return docs.withColumn("licenses", let(shingles(F.col(text)), lambda keys: let(retrieved(keys), lambda at: checked(keys, at))))
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, one row per document and license."""
     found = find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", F.inline("licenses"))
+    # An outer inline: the plain one would also test the array's size in a filter of its own, and so compute it twice.
+    return found.select("doc_id", F.inline_outer("licenses")).where("license is not null")
