@@ -195,7 +195,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     record itself does not hold.
     """
     kinds = "record_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"
-    return index.repartition("bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(_read(folder), kinds)
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a set number: the index is small, what it points to is not
+    return index.repartition(tasks, "bundle").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(_read(folder), kinds)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
