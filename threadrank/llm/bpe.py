@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import GAP_CHARACTERS, read_table, whole_text
+from threadrank.llm.words import GAP_CHARACTERS, read_table, small_batches, whole_text
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,7 +100,7 @@ def _codec(ranks_file: bytes) -> Codec:
 def _load(spark: SparkSession, ranks_path: str | None):
     """The rank file, sent once to every executor."""
     with open(ranks_path or default_ranks(), "rb") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return small_batches(spark).sparkContext.broadcast(f.read())
 
 
 def encode(text: Column, spark: SparkSession, ranks_path: str | None = None) -> Column:
@@ -110,7 +110,7 @@ def encode(text: Column, spark: SparkSession, ranks_path: str | None = None) ->
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        coded = [codec.encode(t or "") for t in texts.to_pylist()]
+        coded = [codec.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *coded]))
 

@@ -21,7 +21,8 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from threadrank.llm.words import small_batches
 
 ASSISTANT = "assistant"
 OPEN, CLOSE, END = "[INST] ", " [/INST]", "</s>"
@@ -114,6 +115,7 @@ def format_conversations(log: DataFrame) -> DataFrame:
     the characters from ``loss_start`` up to ``loss_end`` of each. Null texts and
     roles count as empty; a null conversation id is a conversation of its own.
     """
+    small_batches(log.sparkSession)
     kind = dict(log.dtypes)["conv_id"]
     return (
         log.select("conv_id", "turn", "message_id", "role", "kind", "text", "seq")

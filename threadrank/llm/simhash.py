@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import read_table
+from threadrank.llm.words import read_table, small_batches
 from threadrank.operators.components import connected_components
 from threadrank.session import cut, cut_split
 
@@ -64,7 +64,7 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts.cast(pa.binary())], pa.int64())
 
     return of(text)
 
@@ -146,6 +146,7 @@ def near_groups(
     Texts without words have fingerprint zero and are linked like any other.
     Rows with a null id take part; a group without any id has a null component.
     """
+    small_batches(docs.sparkSession)
     marked = cut(docs.select(F.col(id_col).alias("_id"), fingerprints(F.col(text), shingle_words).alias("fp")), "fingerprints")
     prints = cut(marked.groupBy("fp").agg(F.min("_id").alias("first_id")), "distinct-fingerprints")
     joined = connected_components(fingerprint_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")

@@ -26,7 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import read_table, whole_text
+from threadrank.llm.words import read_table, small_batches, whole_text
 from threadrank.session import cut, scratch_path
 
 FRAME_BYTES = 1 << 20
@@ -152,6 +152,7 @@ def write_archives(
     ``least_revisit_bytes`` refer to the one with the smallest id; rows that share
     that id, and rows without an id, are stored in full.
     """
+    small_batches(pages.sparkSession)
     body = whole_text(F.col(html))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url).cast("string").alias("url"), body.alias("html"), F.sha1(body.cast("binary")).alias("sha"))
     keys = rows.where(F.octet_length("html") >= least_revisit_bytes).select("id", "sha")

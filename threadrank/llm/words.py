@@ -21,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> SparkSession:
+    """Let Spark hand texts to Python in batches of a few megabytes, and return the session.
+
+    Batches of 10,000 rows, the default, take hundreds of megabytes in every
+    Python worker once their texts are unpacked.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return spark
+
+
 def whole_text(text: Column) -> Column:
     """The text, a null one as empty."""
     return F.coalesce(text.cast("string"), F.lit(""))
