@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import ascii_lower, read_table, whole_text
+from threadrank.llm.words import as_row, ascii_lower, read_table, whole_text
 from threadrank.session import cut
 
 HOT_SHARE = 0.001
@@ -31,7 +31,7 @@ def _placed(docs: DataFrame, text: str) -> DataFrame:
     """
     folded = F.lower(whole_text(F.col("_row")[text]))  # equal for all texts that count as equal
     spread = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if c != text and "map<" not in kind and kind != "variant"])
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), spread.alias("_spread")).withColumns(
+    keyed = docs.select(as_row(docs).alias("_row"), spread.alias("_spread")).withColumns(
         {"_start": F.substr(folded, F.lit(1), F.lit(12)), "_hash": F.xxhash64(folded)}
     )
     slice_rows = max(1.0, docs.count() * HOT_SHARE)

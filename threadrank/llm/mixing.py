@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import count_words, read_table
+from threadrank.llm.words import as_row, count_words, read_table
 from threadrank.session import cut
 
 WEIGHTS = (5, 2, 1)
@@ -152,14 +152,14 @@ def plan_mix(
 def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it, in shuffled shards.
 
-    Every partition holds whole shards' rows in the order of their random slots.
+    Partitions are equally full runs of the shards, in the order of their random slots.
     Rows with equal ids are placed together. Rows with a null id count as one id.
     """
     plan = plan_mix(docs, id_col=id_col, text=text, **options)
     copies = plan.groupBy(F.col(id_col).alias("_key")).agg(F.first("places").alias("_places"))
-    rows = docs.join(copies, docs[id_col].eqNullSafe(copies["_key"]))
-    spread = rows.select(*[docs[c] for c in docs.columns], F.explode("_places").alias("_place"))
-    return spread.repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.slot").select(*[docs[c] for c in docs.columns])
+    rows = docs.select(as_row(docs).alias("_row")).join(copies, F.col("_row")[id_col].eqNullSafe(F.col("_key")))
+    spread = rows.select("_row", F.explode("_places").alias("_place"))
+    return spread.repartitionByRange("_place.shard", "_place.slot").sortWithinPartitions("_place.shard", "_place.slot").select("_row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

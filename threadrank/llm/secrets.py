@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import ascii_lower, let, read_table, whole_text
+from threadrank.llm.words import as_row, ascii_lower, let, read_table, whole_text
 
 MOST_BRANCHES = 16
 _SYNTAX = re._constants
@@ -143,17 +143,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     possible = candidates(docs, rules, id_col, text)
     everywhere = {i for i, rule in enumerate(rules) if trigram_query(rule.regex) == ANYTHING}
     none = F.array().cast("array<struct<start:int,order:int,end:int>>")
-    body = whole_text(F.col(text))
+    body, row_id = whole_text(F.col("_row")[text]), F.col("_row")[id_col]
     found = [
         matches(body, rule, i)
         if i in everywhere
-        else F.when(F.col("_id").isNull() & F.col(id_col).isNotNull(), none)
-        .when(F.col(id_col).isNull() | F.array_contains("_rules", i), matches(body, rule, i))
+        else F.when(F.col("_id").isNull() & row_id.isNotNull(), none)
+        .when(row_id.isNull() | F.array_contains("_rules", i), matches(body, rule, i))
         .otherwise(none)
         for i, rule in enumerate(rules)
     ]
-    joined = docs.join(possible, docs[id_col] == possible["_id"], "left")
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_id", "_rules")
+    joined = docs.select(as_row(docs).alias("_row")).join(possible, row_id == F.col("_id"), "left")
+    return joined.select("_row", F.array_sort(F.concat(*found)).alias("_found")).select("_row.*", F.col("_found").alias("secrets"))
 
 
 def listed(spans: Column, rules: Sequence[Rule] = RULES) -> Column:

@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, safe from columns that an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def small_batches(spark: SparkSession) -> SparkSession:
     """Let Spark hand texts to Python in batches of a few megabytes, and return the session.
 
