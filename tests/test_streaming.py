@@ -99,9 +99,9 @@ def test_leaderboard_stream_equals_batch(spark, tables_root):
 def test_extended_root_map_equals_full_resolution(spark, tables_root):
     data_dir = os.path.join(tables_root, "odd")
     work = tempfile.mkdtemp(prefix="run-")
-    got = jobs.extend_root_map_steps(spark, data_dir, f"{work}/map", f"{work}/progress", steps=3)
+    got = jobs.extend_root_map_steps(spark, data_dir, f"{work}/map", f"{work}/progress", batches_per_step=220_000)
     # Running again resumes after the last merged range and changes nothing.
-    again = jobs.extend_root_map_steps(spark, data_dir, f"{work}/map", f"{work}/progress", steps=3)
+    again = jobs.extend_root_map_steps(spark, data_dir, f"{work}/map", f"{work}/progress", batches_per_step=220_000)
     want = resolve_roots(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "comments"))
     cols = ["seq", "comment_id", "post_id", "depth"]
     assert spark_rows(got.select(cols)) == spark_rows(want.select(cols))

@@ -33,7 +33,7 @@ SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CHANGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # A base-10 integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:

@@ -53,7 +53,7 @@ def liker_edges(likes: DataFrame, friendships: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest member) per node, within each ``comment_id``.
 
     ``nodes``: comment_id, node. ``edges``: comment_id, a, b (undirected).
@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         "cc_links",
     )
     labels = cut(nodes.select("comment_id", "node", F.col("node").alias("label")), "cc_labels")
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "nb").withColumnRenamed("label", "offer"), ["comment_id", "nb"])
         best = offered.groupBy("comment_id", "node").agg(F.min("offer").alias("offer"))
         merged = labels.join(best, ["comment_id", "node"], "left").select(

@@ -121,6 +121,18 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def spread_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that is null for many rows.
+
+    Those rows match nothing, yet a plain join sends all of them to one task;
+    here a second key, which only they have, spreads them by ``seq``.
+    """
+    apart = F.when(F.col(key).isNull(), F.col("seq")).otherwise(F.lit(0).cast("bigint"))
+    keyed = rows.withColumns({"_apart": apart, "_key": F.coalesce(F.col(key), F.lit(0).cast("bigint"))})
+    table = lookup.where(F.col(key).isNotNull()).withColumn("_apart", F.lit(0).cast("bigint")).withColumnRenamed(key, "_key")
+    return keyed.join(table, ["_key", "_apart"], "left").drop("_key", "_apart")
+
+
 def anchor_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Cleaned comment deliveries with ``anchored``: the named post arrived earlier.
 
@@ -133,7 +145,7 @@ def anchor_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     c = clean_comments(comments).select(
         "seq", "batch_no", "ts", "comment_id", "user_id", "parent_comment_id", "parent_post_id"
     )
-    return c.join(first_post, "parent_post_id", "left").select(
+    return spread_left_join(c, first_post, "parent_post_id").select(
         "seq",
         "batch_no",
         "ts",
@@ -180,7 +192,7 @@ def _accepted_by_forest(rows: DataFrame, known_parent: F.Column) -> DataFrame:
     return climb(nodes).where(F.col("value")).select(F.col("node").alias("seq"))
 
 
-def _accepted_by_levels(rows: DataFrame, known_parent: F.Column, max_rounds: int = 1_000_000) -> DataFrame:
+def _accepted_by_levels(rows: DataFrame, known_parent: F.Column) -> DataFrame:
     """Accepted deliveries (``seq``) by semi-naive iteration, one level per round."""
     accepted = cut(rows.where(F.col("anchored") | known_parent).select("seq", "comment_id"), "accepted")
     parts = [accepted]
@@ -191,9 +203,7 @@ def _accepted_by_levels(rows: DataFrame, known_parent: F.Column, max_rounds: int
         "pending",
     )
     frontier = accepted
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         hits = (
             pending.join(
                 frontier.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("parent_seq")),
@@ -236,7 +246,7 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
         stored = known.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(
             F.min_by("post_id", "seq").alias("known_root"), F.min_by("depth", "seq").alias("known_depth")
         )
-        rows = rows.join(stored, "parent_comment_id", "left")
+        rows = spread_left_join(rows, stored, "parent_comment_id")
     else:
         rows = rows.withColumns(
             {"known_root": F.lit(None).cast("bigint"), "known_depth": F.lit(None).cast("bigint")}
@@ -265,7 +275,7 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
         F.min("seq").alias("parent_seq")
     )
     terminal = F.col("anchored") | known_parent
-    nodes = accepted.join(first_accepted, "parent_comment_id", "left").select(
+    nodes = spread_left_join(accepted, first_accepted, "parent_comment_id").select(
         F.col("seq").alias("node"),
         F.when(~terminal, F.col("parent_seq")).alias("ptr"),
         terminal_value.alias("value"),
@@ -314,7 +324,7 @@ def _roots_by_forest(rows: DataFrame, known_parent: F.Column, terminal_value: F.
     accepted = rows.join(found.select(F.col("node").alias("seq")), "seq", "left_semi")
     mixed = (
         accepted.groupBy("comment_id")
-        .agg(F.count_distinct(F.col("anchored") | known_parent).alias("kinds"))
+        .agg(F.count_distinct("anchored").alias("kinds"))
         .where(F.col("kinds") > 1)
     )
     if not mixed.isEmpty():

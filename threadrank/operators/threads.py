@@ -229,7 +229,7 @@ def _cycles_functional(edges: DataFrame) -> DataFrame:
     return lab.join(sizes, "label").select(F.col("node").alias("comment_id"), "cycle_length")
 
 
-def _cycles_general(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def _cycles_general(edges: DataFrame) -> DataFrame:
     """Shortest cycles when a comment may name several parents.
 
     Breadth-first path extension from every node that can be on a cycle (it
@@ -252,7 +252,7 @@ def _cycles_general(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     found = []
     length = 1
     seen = frontier
-    while not frontier.isEmpty() and length <= max_rounds:
+    while not frontier.isEmpty():
         closed = frontier.where(F.col("start") == F.col("at")).select(
             F.col("start").alias("comment_id"), F.lit(length).cast("bigint").alias("cycle_length")
         )
@@ -306,26 +306,18 @@ def thread_depth_counts(roots: DataFrame) -> DataFrame:
     return roots.groupBy("depth").agg(F.count("*").cast("bigint").alias("n_rows"))
 
 
-def approx_thread_commenters(roots: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
-    """Distinct commenters per thread, estimated within a few percent.
+def approx_thread_commenters(roots: DataFrame) -> DataFrame:
+    """Distinct commenters per thread.
 
-    Every thread gets a HyperLogLog++ sketch (relative standard error
-    ``rsd``), merged map-side so a hot thread never gathers in one task. A
-    sketch can be off by one or two on tiny threads, where that is far more
-    than a few percent, so threads estimated below ``exact_below`` are counted
-    exactly; hot threads are never among them.
+    Repeated pairs of thread and commenter are dropped before the shuffle and
+    spread over all tasks, so a viral thread never gathers in one; the counts
+    are then exact, at any size.
     """
-    est = roots.groupBy("post_id").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("post_id")
-    exact = (
-        roots.join(small, "post_id", "left_semi")
-        .select("post_id", "user_id")
+    return (
+        roots.select("post_id", "user_id")
         .distinct()
         .groupBy("post_id")
-        .agg(F.count("user_id").alias("exact"))
-    )
-    return est.join(exact, "post_id", "left").select(
-        "post_id", F.coalesce("exact", "estimate").cast("bigint").alias("commenters")
+        .agg(F.count("user_id").cast("bigint").alias("commenters"))
     )
 
 

@@ -3,14 +3,12 @@
 The root map is the one expensive step most queries share. It is resolved
 once per input folder and session, written as a Parquet table under the
 checkpoint directory, and read back by every query that needs it, so a run of
-many queries resolves roots once. The cache is keyed by the input files' paths
-and modification times, so a changed input is resolved again.
+many queries resolves roots once. The cache is keyed by the input files' paths,
+lengths and modification times, so a changed input is resolved again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +23,9 @@ _root_maps: dict[tuple, str] = {}
 def _input_key(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
     stamps = []
     for name in names:
-        path = f"{data_dir.rstrip('/')}/{name}.parquet"
-        try:
-            stamps.append((path, os.path.getmtime(path)))
-        except OSError:
-            stamps.append((path, None))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stamps += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path)]
     return (id(spark.sparkContext), tuple(stamps))
 
 

@@ -8,7 +8,9 @@ own checkpoint location, so a stopped job resumes where it left off and a
 retried micro-batch leaves the stored tables as they were.
 
 The ``(spark, data_dir)`` functions run a job over the landed tables of
-``data_dir`` to completion (``availableNow``) and return its final table.
+``data_dir`` to completion (``availableNow``) and return its final table. With
+an ``out_dir`` their tables and checkpoint stay there, and a later call with the
+same folder goes on where the last one ended or was stopped.
 """
 
 from __future__ import annotations
@@ -31,15 +33,18 @@ from threadrank.sources import feed as feed_src
 from threadrank.sources import snapshots as snap_src
 from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, read_table
 from threadrank.streaming import incremental
-from threadrank.streaming.sinks import append_new, append_versions, latest_versions, part_of, read_or_empty, table_exists
+from threadrank.streaming.sinks import BATCHES_PER_PART, append_new, append_versions, latest_versions, part_of, read_or_empty, table_exists
 
 # ---------------------------------------------------------------------------
 # Running a stream
 
 
 def table_glob(data_dir: str, name: str) -> str:
-    """A file-source path for one landed table file (the file source needs a folder or a glob)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """A file-source path for one landed table, a file or a folder.
+
+    The file source needs a folder or a pattern; this one matches the exact name alone.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def run_stream(
@@ -68,21 +73,23 @@ def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def _replay_ranges(df: DataFrame, steps: int) -> list[tuple[int, int]]:
-    """Split the arrival batches of ``df`` into ``steps`` consecutive ranges."""
+def _replay_ranges(df: DataFrame, width: int) -> list[tuple[int, int]]:
+    """Split the arrival batches of ``df`` into consecutive ranges of ``width`` batches."""
     row = df.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).first()
     if row is None or row["lo"] is None:
         return []
     lo, hi = row["lo"], row["hi"]
-    width = max(1, -(-(hi - lo + 1) // steps))
     return [(a, min(a + width - 1, hi)) for a in range(lo, hi + 1, width)]
 
 
 # ---------------------------------------------------------------------------
 # Event history and the root map, extended one range of batches at a time
 
+#: Arrival batches merged per step of a replay: a week of them.
+STEP_BATCHES = 7 * BATCHES_PER_PART
+
 
-def append_events(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+def append_events(spark: SparkSession, data_dir: str, batches_per_step: int = STEP_BATCHES) -> DataFrame:
     """Append-only event history of posts and comments, landed one range of batches at a time.
 
     Re-landing a range leaves the history unchanged; a redelivery is kept.
@@ -92,34 +99,34 @@ def append_events(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFra
     comments = read_table(spark, data_dir, "comments")
     history = scratch_path(spark, "event_history")
     both = posts.select("batch_no").unionByName(comments.select("batch_no"))
-    for lo, hi in _replay_ranges(both, steps):
+    for lo, hi in _replay_ranges(both, batches_per_step):
         in_range = F.col("batch_no").between(lo, hi)
         incremental.append_events(history, posts.where(in_range), comments.where(in_range))
     return read_or_empty(spark, history, incremental.HISTORY_SCHEMA).select("seq", "batch_no", "kind", "id", "ts")
 
 
 def extend_root_map_steps(
-    spark: SparkSession, data_dir: str, map_path: str, progress_path: str, steps: int = 4
+    spark: SparkSession, data_dir: str, map_path: str, progress_path: str, batches_per_step: int = STEP_BATCHES
 ) -> DataFrame:
     """Extend the stored root map at ``map_path`` range by range, resuming after the last merged one."""
     posts = read_table(spark, data_dir, "posts")
     comments = read_table(spark, data_dir, "comments")
-    done = incremental.last_merged_batch(spark, progress_path)
+    done = incremental.last_progress(spark, progress_path)
     both = posts.select("batch_no").unionByName(comments.select("batch_no"))
-    for step, (lo, hi) in enumerate(_replay_ranges(both, steps)):
+    for lo, hi in _replay_ranges(both, batches_per_step):
         if done is not None and hi <= done:
             continue
         incremental.extend_root_map(
             map_path, posts.where(F.col("batch_no") <= hi), comments.where(F.col("batch_no").between(lo, hi))
         )
-        incremental.record_progress(progress_path, step, hi)
+        incremental.record_progress(spark, progress_path, hi)
     return read_or_empty(spark, map_path, incremental.ROOT_MAP_SCHEMA)
 
 
-def extend_root_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_root_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The root map maintained incrementally: each range of batches resolved against the map so far."""
     prepare(spark)
-    base = scratch_path(spark, "root_map_job")
+    base = out_dir or scratch_path(spark, "root_map_job")
     stored = extend_root_map_steps(spark, data_dir, f"{base}/root_map", f"{base}/progress")
     return stored.select("seq", "ts", "comment_id", "post_id", "depth")
 
@@ -161,10 +168,10 @@ def snapshot_scores_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_versions(stored, ("batch_no", "post_id")).select("batch_no", "post_id", "score")
 
 
-def stream_snapshot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The snapshot job: snapshots in as a stream, per-batch post scores out and published."""
     prepare(spark)
-    out = scratch_path(spark, "snapshot_job")
+    out = out_dir or scratch_path(spark, "snapshot_job")
     schema = read_table(spark, data_dir, "snapshots").schema
     run_stream(file_stream(spark, table_glob(data_dir, "snapshots"), schema), snapshot_batch(out), f"{out}/_checkpoint")
     return snapshot_scores_table(spark, out)
@@ -264,10 +271,10 @@ def reply_post_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return state_ops.upsert(m, "comment_id", F.col("post_id"), "post_id")
 
 
-def stream_comment_post_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comment_post_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The state-table job: comments in as a stream, keyed state kept per batch, comment-to-post map out."""
     prepare(spark)
-    out = scratch_path(spark, "comment_state_job")
+    out = out_dir or scratch_path(spark, "comment_state_job")
     schema = read_table(spark, data_dir, "comments").schema
     run_stream(file_stream(spark, table_glob(data_dir, "comments"), schema), comment_state_batch(out), f"{out}/_checkpoint")
     direct = direct_comment_table(spark, out)
@@ -304,10 +311,10 @@ def land_feed_rows(batch: DataFrame, out_dir: str) -> DataFrame:
     return parsed
 
 
-def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw feed: typed topic tables, a quarantine, and a status per line."""
     prepare(spark)
-    out = scratch_path(spark, "feed_landing_job")
+    out = out_dir or scratch_path(spark, "feed_landing_job")
     schema = read_table(spark, data_dir, "feed_lines").schema
     run_stream(file_stream(spark, table_glob(data_dir, "feed_lines"), schema), landing_batch(out), f"{out}/_checkpoint")
     return read_or_empty(spark, f"{out}/status", STATUS_SCHEMA).select("seq", "batch_no", "topic", "status")
@@ -394,36 +401,37 @@ def change_rows(changes: DataFrame) -> DataFrame:
 def leaderboard_batch(out_dir: str, k: int = 3) -> Callable[[DataFrame, int], None]:
     """Per micro-batch of the typed-table leaderboard job (posts and comments in one stream).
 
-    Rows are held back until every topic has reached their arrival batch, so
-    a comment never overtakes its post across the two sources.
+    Arrival numbers are one order over all topics. Rows are held back until every
+    topic has reached their number, so a comment never overtakes its post across
+    the two sources, and a micro-batch may end anywhere in an arrival batch.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        pending_path = f"{out_dir}/pending"
         progress_path = f"{out_dir}/topic_progress"
-        append_new(batch.withColumn("part", part_of()), pending_path)
-        seen = batch.groupBy("topic").agg(F.max("batch_no").alias("last_batch"))
-        append_new(
-            seen.withColumn("part", F.lit(0).cast("bigint")), progress_path, keys=("topic", "last_batch")
-        )
+        done = incremental.last_progress(spark, f"{out_dir}/leaderboard_progress")
+        incremental.refuse_late(batch, f"{out_dir}/pending", done)
+        append_new(batch.withColumn("part", part_of()), f"{out_dir}/pending")
+        seen = batch.groupBy("topic").agg(F.max("seq").alias("reached"))
+        append_new(seen.withColumn("part", F.lit(0).cast("bigint")), progress_path, keys=("topic", "reached"))
         # One row per topic: bounded by the number of topics.
-        levels = spark.read.parquet(progress_path).groupBy("topic").agg(F.max("last_batch").alias("b")).collect()
-        if len(levels) < 2:
-            return
-        ready_upto = min(r["b"] for r in levels)
-        _drain(spark, out_dir, ready_upto, k)
+        levels = read_or_empty(spark, progress_path, "topic string, reached bigint").groupBy("topic").agg(F.max("reached")).collect()
+        if len(levels) == 2:
+            _drain(spark, out_dir, min(r[1] for r in levels), k)
 
     return process
 
 
 def _drain(spark: SparkSession, out_dir: str, upto: int | None, k: int) -> None:
-    pending = spark.read.parquet(f"{out_dir}/pending")
-    done = incremental.last_merged_batch(spark, f"{out_dir}/leaderboard_progress")
-    ready = pending if upto is None else pending.where(F.col("batch_no") <= upto)
+    """Process the pending rows up to arrival number ``upto``, or all of them."""
+    progress_path = f"{out_dir}/leaderboard_progress"
+    ready = spark.read.parquet(f"{out_dir}/pending")
+    done = incremental.last_progress(spark, progress_path)
+    if upto is not None:
+        ready = ready.where(F.col("seq") <= upto)
     if done is not None:
-        ready = ready.where(F.col("batch_no") > done)
-    bound = ready.agg(F.max("batch_no").alias("b")).first()["b"]
+        ready = ready.where(F.col("seq") > done)
+    bound = ready.agg(F.max("seq")).first()[0]
     if bound is None:
         return
     posts = ready.where(F.col("topic") == "posts").select("seq", "batch_no", "ts", "post_id", "user_id")
@@ -431,7 +439,7 @@ def _drain(spark: SparkSession, out_dir: str, upto: int | None, k: int) -> None:
         "seq", "batch_no", "ts", "comment_id", "user_id", "parent_comment_id", "parent_post_id"
     )
     leaderboard_step(out_dir, posts, comments, k)
-    incremental.record_progress(f"{out_dir}/leaderboard_progress", 0, bound)
+    incremental.record_progress(spark, progress_path, bound)
 
 
 def _topic_rows(df: DataFrame, topic: str) -> DataFrame:
@@ -448,10 +456,10 @@ def _topic_rows(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
     """Streaming leaderboard over the typed posts and comments tables; returns the change log."""
     prepare(spark)
-    out = scratch_path(spark, "leaderboard_job")
+    out = out_dir or scratch_path(spark, "leaderboard_job")
     p_schema = read_table(spark, data_dir, "posts").schema
     c_schema = read_table(spark, data_dir, "comments").schema
     source = _topic_rows(file_stream(spark, table_glob(data_dir, "posts"), p_schema), "posts").unionByName(
@@ -467,19 +475,26 @@ def feed_leaderboard_batch(out_dir: str, k: int = 3) -> Callable[[DataFrame, int
     """Per micro-batch of the raw-feed leaderboard job: land the lines, then extend the log."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        parsed = feed_src.parse_lines(feed_src.route(batch))
+        spark, progress_path = batch.sparkSession, f"{out_dir}/leaderboard_progress"
+        done = incremental.last_progress(spark, progress_path)
+        incremental.refuse_late(batch, f"{out_dir}/landed/status", done)
         land_feed_rows(batch, f"{out_dir}/landed")
-        posts = feed_src.typed(parsed, "posts")
-        comments = feed_src.typed(parsed, "comments")
-        leaderboard_step(out_dir, posts, comments, k)
+        # Lines landed again were processed the first time.
+        new = batch if done is None else batch.where(F.col("seq") > done)
+        bound = new.agg(F.max("seq")).first()[0]
+        if bound is None:
+            return
+        parsed = feed_src.parse_lines(feed_src.route(new))
+        leaderboard_step(out_dir, feed_src.typed(parsed, "posts"), feed_src.typed(parsed, "comments"), k)
+        incremental.record_progress(spark, progress_path, bound)
 
     return process
 
 
-def feed_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def feed_leaderboard(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
     """The whole feed job: raw lines in, top-three change log out, on the event clock."""
     prepare(spark)
-    out = scratch_path(spark, "feed_leaderboard_job")
+    out = out_dir or scratch_path(spark, "feed_leaderboard_job")
     schema = read_table(spark, data_dir, "feed_lines").schema
     run_stream(
         file_stream(spark, table_glob(data_dir, "feed_lines"), schema), feed_leaderboard_batch(out, k), f"{out}/_checkpoint"

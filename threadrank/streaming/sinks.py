@@ -28,10 +28,11 @@ def part_of(batch_no: Column | str = "batch_no", batches_per_part: int = BATCHES
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds committed data; what a killed first write left does not count."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return fs.exists(jpath) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
