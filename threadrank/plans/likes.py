@@ -7,8 +7,12 @@ same results in DuckDB SQL for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadrank.functions.columns import age_days, linear_score
 from threadrank.operators import likes as ops
+from threadrank.operators.numbering import numbered
+from threadrank.operators.scoring import clock_micros, horizon_start
 from threadrank.operators.threads import first_accepted
 from threadrank.plans import inputs
 from threadrank.plans.sql_common import with_threads
@@ -78,3 +82,26 @@ SELECT comment_id, CAST(sum(size) AS BIGINT) AS n_likers, count(*) AS communitie
        CAST(max(size) AS BIGINT) AS largest_community
 FROM sizes GROUP BY comment_id
 """
+
+
+def comment_like_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All comments ranked by recent likes: ten points a like, less one per day, over ten days."""
+    dated = _likes(spark, data_dir).where(F.col("ts").isNotNull())
+    likes = dated.join(_comment_ids(spark, data_dir).distinct(), "comment_id", "left_semi")
+    clock = clock_micros(likes)
+    if clock is None:
+        return spark.createDataFrame([], "rank bigint, comment_id bigint, n_likes bigint, score bigint")
+    active = likes.where(F.col("ts") > horizon_start(clock))
+    points = linear_score(age_days(F.timestamp_micros(F.lit(clock)), "ts"))
+    scored = active.groupBy("comment_id").agg(F.count("*").alias("n_likes"), F.sum(points).alias("score"))
+    ranked = numbered(scored, F.col("score").desc(), F.col("comment_id").asc())
+    return ranked.select((F.col("number") + 1).alias("rank"), "comment_id", "n_likes", "score")
+
+
+COMMENT_LIKE_RANKING_SQL = """
+WITH l AS (SELECT DISTINCT seq, ts, user_id, comment_id FROM likes
+           WHERE ts IS NOT NULL AND comment_id IN (SELECT comment_id FROM comments)),
+aged AS (SELECT comment_id, CAST(floor((epoch_us((SELECT arg_max(ts, seq) FROM l)) - epoch_us(ts)) / 86400000000.0) AS BIGINT) AS age FROM l),
+s AS (SELECT comment_id, count(*) AS n_likes, CAST(sum(10 - age) AS BIGINT) AS score FROM aged WHERE age < 10 GROUP BY comment_id)
+SELECT row_number() OVER (ORDER BY score DESC, comment_id) AS rank, comment_id, n_likes, score FROM s
+"""

@@ -7,10 +7,12 @@ same results in DuckDB SQL for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadrank.operators import scoring as ops
 from threadrank.plans import inputs
 from threadrank.plans.sql_common import with_threads
+from threadrank.session import scratch_path, write_table
 
 # Ages at the final clock: the time of the element that arrived last.
 _AGES = """
@@ -208,3 +210,31 @@ SELECT seq, ts, prev_ts FROM (
 ) WHERE ts < prev_ts
 """
 )
+
+
+def retire_threads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move threads with nothing under ten days old to an archive; returns one row per thread moved.
+
+    Writes two new tables of thread elements under ``out_dir``: ``live=false``
+    is the archive and ``live=true`` what stays, beside the root map
+    (``roots``) and all post ids (``posts``), with which a later comment finds
+    its thread again and revives it.
+    """
+    out = out_dir or scratch_path(spark, "retired")
+    elements = inputs.elements(spark, data_dir)
+    clock = ops.clock_micros(elements)
+    last = elements.groupBy("post_id").agg(F.max("ts").alias("last_ts"))
+    alive = F.lit(False) if clock is None else F.col("last_ts") > ops.horizon_start(clock)
+    write_table(elements.join(last, "post_id").withColumn("live", alive), f"{out}/elements", ["live"])
+    write_table(inputs.root_map(spark, data_dir).select("seq", "comment_id", "post_id", "depth"), f"{out}/roots")
+    write_table(inputs.posts(spark, data_dir).groupBy("post_id").agg(F.min("seq").alias("seq")), f"{out}/posts")
+    stored = spark.read.schema("post_id bigint, last_ts timestamp, live boolean").parquet(f"{out}/elements")
+    return stored.where("not live").groupBy("post_id").agg(F.count("*").alias("n_elements"), F.max("last_ts").alias("last_ts"))
+
+
+RETIRE_THREADS_SQL = with_threads(
+    """
+SELECT post_id, count(*) AS n_elements, max(ts) AS last_ts FROM elements GROUP BY post_id
+HAVING epoch_us((SELECT arg_max(ts, seq) FROM elements)) - epoch_us(max(ts)) >= 864000000000
+"""
+)
