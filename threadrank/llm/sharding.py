@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadrank.llm.words import read_table, whole_text
-from threadrank.session import cut
+from threadrank.operators.numbering import numbered
 
 SHARDS = 40
 BITS = 4
@@ -95,23 +95,10 @@ def assign_shards(
         F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
         curve_position(docs, dimensions, bits).alias("_curve"),
     )
-    # The id that Spark gives a row holds its partition above bit 33 and its place in the partition below.
-    rows = cut(
-        keyed.repartitionByRange("_curve", "text_crc32", "_id")
-        .sortWithinPartitions("_curve", "text_crc32", "_id")
-        .withColumn("_at", F.monotonically_increasing_id()),
-        "curve-order",
-    ).withColumns({"_part": F.shiftright("_at", 33), "_row": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
-    parts = rows.groupBy("_part").agg(F.count("*").alias("_n"))
-    everything = Window.partitionBy(F.lit(1))
-    before = everything.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(  # one row per partition of the sorted table
-        F.col("_part"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"), F.sum("_n").over(everything).alias("_total")
-    )
-    ranked = rows.join(F.broadcast(parts), "_part").withColumn("_rank", F.col("_first") + F.col("_row"))
-    return ranked.withColumn("shard", F.expr(f"(_rank * {shards}) div _total")).select(
+    ranked = numbered(keyed, "_curve", "text_crc32", "_id", number="rank", total="total")
+    return ranked.withColumn("shard", F.expr(f"(rank * {shards}) div total")).select(
         F.col("_id").alias(id_col), "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
-        (F.col("_rank") - F.expr(f"(shard * _total + {shards - 1}) div {shards}")).cast("long").alias("slot"),
+        (F.col("rank") - F.expr(f"(shard * total + {shards - 1}) div {shards}")).cast("long").alias("slot"),
     )
 
 
