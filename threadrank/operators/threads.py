@@ -7,10 +7,13 @@ where the rule depends on roots, the root map from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadrank.session import cut, cut_split
+from threadrank.session import cut
 
 
 def direct_comments(comments: DataFrame) -> DataFrame:
@@ -146,6 +149,11 @@ def reply_cycles(comments: DataFrame) -> DataFrame:
 
     ``cycle_length`` is the number of distinct comments on the shortest cycle
     through the comment (1 for a self reference).
+
+    A comment normally has a larger id than its parent. On a cycle, the comment
+    with the smallest id has not, so the search starts from the few replies whose
+    parent's id is not below their own, and follows parents only while their ids
+    stay at or above the start. All other replies are only looked up.
     """
     edges = cut(
         comments.where(F.col("parent_comment_id").isNotNull())
@@ -153,127 +161,41 @@ def reply_cycles(comments: DataFrame) -> DataFrame:
         .distinct(),
         "reply_edges",
     )
-    fan_out = edges.groupBy("src").count().where(F.col("count") > 1)
-    if fan_out.isEmpty():
-        return _cycles_functional(edges)
-    return _cycles_general(edges)
-
-
-def _cycles_functional(edges: DataFrame) -> DataFrame:
-    """Cycles when every comment names at most one parent.
-
-    Pointer doubling with chain ends as absorbing: a node whose ``2^k``-th
-    successor is past an end is finished. When a round finishes no node, no
-    finishing chain is left (a chain of length ``d`` finishes some node in
-    every round up to ``log2(d)``), so the rest loop. Doubling on among those
-    until ``2^k`` covers them all lands every node on its cycle, and the nodes
-    landed on are the cycle members. A cycle is named by its smallest member,
-    found by doubling again with a running minimum, and its length is its size.
-    """
-    ends = edges.select(F.col("dst").alias("node")).join(
-        edges.select(F.col("src").alias("node")), "node", "left_anti"
-    ).distinct()
-    # Only a comment that is somebody's parent can be a pointer's target.
-    parents = edges.select(F.col("dst").alias("node")).distinct().withColumn("has_child", F.lit(True))
-    active = cut(
-        edges.select(F.col("src").alias("node"), F.col("dst").alias("ptr"))
-        .join(parents, "node", "left")
-        .select("node", "ptr", F.coalesce("has_child", F.lit(False)).alias("has_child")),
-        "cycle_walk",
-    )
-    finished = [cut(ends, "cycle_done")]
-    while True:
-        lookup = active.where(F.col("has_child")).select(F.col("node").alias("ptr"), F.col("ptr").alias("next"))
-        for part in finished:
-            lookup = lookup.unionByName(
-                part.select(F.col("node").alias("ptr"), F.lit(None).cast("bigint").alias("next"))
-            )
-        step = active.join(lookup, "ptr").select(
-            "node", F.col("next").alias("ptr"), "has_child", F.col("next").isNull().alias("finished")
-        )
-        done_now, still = cut_split(step, "finished", "cycle_walk")
-        if still is None:
-            active = step.where(F.lit(False)).select("node", "ptr")
-            break
-        active = still.select("node", "ptr", "has_child")
-        if done_now is None:
-            break
-        finished.append(done_now.select("node"))
-    looping = cut(active.select("node", "ptr"), "looping")
-    n = looping.count()
-    # ``looping`` holds successors after some doublings; restart from one-step
-    # pointers so the image after 2^k steps is well defined for every node.
-    first = edges.select(F.col("src").alias("node"), F.col("dst").alias("ptr")).join(
-        looping.select("node"), "node", "left_semi"
-    )
-    jump = cut(first, "jump")
-    steps = 1
-    while steps < n:
-        nxt = jump.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"))
-        jump = cut(jump.join(nxt, "ptr").select("node", F.col("ptr2").alias("ptr")), "jump")
-        steps *= 2
-    on_cycle = jump.select(F.col("ptr").alias("node")).distinct()
-    lab = cut(
-        first.join(on_cycle, "node", "left_semi").select("node", "ptr", F.least("node", "ptr").alias("label")),
-        "cycle_label",
-    )
-    span = 2
-    while span < n:
-        nxt = lab.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("label").alias("label2"))
-        lab = cut(
-            lab.join(nxt, "ptr").select("node", F.col("ptr2").alias("ptr"), F.least("label", "label2").alias("label")),
-            "cycle_label",
-        )
-        span *= 2
-    sizes = lab.groupBy("label").agg(F.count("*").cast("bigint").alias("cycle_length"))
-    return lab.join(sizes, "label").select(F.col("node").alias("comment_id"), "cycle_length")
+    starts = edges.where("dst >= src").select(F.col("src").alias("low"), F.col("src").alias("at")).distinct()
+    above = _reachable(starts, lambda ends: edges.join(ends, F.col("src") == F.col("at")).where("dst >= low").select("low", F.col("dst").alias("at")))
+    walked = cut(edges.join(above, F.col("src") == F.col("at")).where("dst >= low").select("low", "src", "dst"), "walked_edges")
+    into = walked.withColumnRenamed("dst", "at")
+    back = _reachable(starts, lambda ends: into.join(ends, ["low", "at"]).select("low", F.col("src").alias("at")))
+    return _shortest_cycles(cut(into.join(back, ["low", "at"]).select("src", F.col("at").alias("dst")).distinct(), "cycle_edges"))
+
+
+def _reachable(starts: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All ``low, at`` that repeated steps reach from ``starts``, these included."""
+    ends = seen = cut(starts, "reached")
+    while not ends.isEmpty():
+        ends = cut(step(ends).distinct().join(seen, ["low", "at"], "left_anti"), "reached")
+        seen = cut(seen.unionByName(ends), "reached")
+    return seen
 
 
-def _cycles_general(edges: DataFrame) -> DataFrame:
-    """Shortest cycles when a comment may name several parents.
+def _shortest_cycles(edges: DataFrame) -> DataFrame:
+    """Length of the shortest cycle through each node, where every edge is on a cycle.
 
-    Breadth-first path extension from every node that can be on a cycle (it
-    has both a parent and a child among such nodes). A node's shortest cycle
-    is the first round in which a path from it returns to it.
+    Paths grow from every node by one edge a round, until they return to it.
     """
-    core = edges
-    while True:
-        keep = core.select(F.col("src").alias("n")).intersect(core.select(F.col("dst").alias("n")))
-        pruned = cut(
-            core.join(keep.withColumnRenamed("n", "src"), "src", "left_semi").join(
-                keep.withColumnRenamed("n", "dst"), "dst", "left_semi"
-            ),
-            "core",
-        )
-        if pruned.count() == core.count():
-            break
-        core = pruned
-    frontier = cut(core.select(F.col("src").alias("start"), F.col("dst").alias("at")).distinct(), "bfs")
-    found = []
-    length = 1
-    seen = frontier
-    while not frontier.isEmpty():
-        closed = frontier.where(F.col("start") == F.col("at")).select(
-            F.col("start").alias("comment_id"), F.lit(length).cast("bigint").alias("cycle_length")
-        )
-        closed = cut(closed, "closed")
+    paths = cut(edges.select(F.col("src").alias("start"), F.col("dst").alias("at")), "cycle_paths")
+    seen, found, length = paths, [], 1
+    while not paths.isEmpty():
+        closed = paths.where("start = at").select(F.col("start").alias("comment_id"), F.lit(length).cast("bigint").alias("cycle_length"))
         found.append(closed)
-        open_ = frontier.join(closed.select(F.col("comment_id").alias("start")), "start", "left_anti")
-        step = (
-            open_.join(core.select(F.col("src").alias("at"), "dst"), "at")
-            .select("start", F.col("dst").alias("at"))
-            .distinct()
-        )
-        step = step.join(seen, ["start", "at"], "left_anti")
-        frontier = cut(step, "bfs")
-        seen = cut(seen.unionByName(frontier), "bfs_seen")
+        open_ = paths.join(closed.select(F.col("comment_id").alias("start")), "start", "left_anti")
+        longer = open_.join(edges.withColumnRenamed("src", "at"), "at").select("start", F.col("dst").alias("at")).distinct()
+        paths = cut(longer.join(seen, ["start", "at"], "left_anti"), "cycle_paths")
+        seen = cut(seen.unionByName(paths), "cycle_seen")
         length += 1
     if not found:
-        return edges.sparkSession.createDataFrame([], "comment_id bigint, cycle_length bigint")
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+        return edges.select(F.col("src").alias("comment_id"), F.col("dst").alias("cycle_length"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def thread_stats(posts: DataFrame, roots: DataFrame) -> DataFrame:
