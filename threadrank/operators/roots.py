@@ -23,9 +23,9 @@ earlier delivery of its parent comment. That is exact whenever all deliveries
 of a comment carry the same parent pointers (a redelivery repeats its payload):
 then a comment's accepted deliveries are exactly those from its first accepted
 one on, so "some earlier delivery is accepted" equals "the latest earlier
-delivery is accepted". If some comment id is delivered with different parents,
-acceptance falls back to a level-by-level semi-naive iteration, which makes no
-such assumption. Roots and depths are then found on the forest of chosen
+delivery is accepted". Chains therefore end at replies to a comment that is
+delivered with different parents; those few comments are settled on their own.
+Roots and depths are then found on the forest of chosen
 parents (the earliest accepted delivery of the parent comment).
 """
 
@@ -157,66 +157,63 @@ def anchor_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def _payloads_agree(rows: DataFrame) -> bool:
-    """True when every comment id is always delivered with the same parent pointers."""
-    mixed = (
-        rows.groupBy("comment_id")
-        .agg(F.count_distinct(F.struct("parent_comment_id", "parent_post_id")).alias("n"))
-        .where(F.col("n") > 1)
-    )
-    return mixed.isEmpty()
+def _changed_parents(rows: DataFrame) -> DataFrame:
+    """``comment_id`` of the comments that are delivered with different parent pointers."""
+    kinds = rows.groupBy("comment_id").agg(F.count_distinct(F.struct("parent_comment_id", "parent_post_id")).alias("n"))
+    return kinds.where(F.col("n") > 1).select("comment_id")
 
 
-def _accepted_by_forest(rows: DataFrame, known_parent: F.Column) -> DataFrame:
-    """Accepted deliveries (``seq``) via the latest-earlier-delivery forest.
-
-    ``known_parent`` is true for rows whose parent comment was accepted in an
-    earlier, already stored part of the map: they are accepted terminals.
-    """
-    replies = rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
-        "seq", "parent_comment_id"
-    )
+def _latest_parents(rows: DataFrame, terminal: F.Column) -> DataFrame:
+    """``seq, link``: for every reply, the latest earlier delivery of its parent comment."""
+    replies = rows.where(~terminal & F.col("parent_comment_id").isNotNull()).select("seq", "parent_comment_id")
     earlier = rows.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("prior_seq"))
-    links = (
+    return (
         replies.join(earlier, "parent_comment_id")
         .where(F.col("prior_seq") < F.col("seq"))
         .groupBy("seq")
         .agg(F.max("prior_seq").alias("link"))
     )
-    terminal = F.col("anchored") | known_parent
-    nodes = rows.select("seq", terminal.alias("terminal")).join(links, "seq", "left").select(
-        F.col("seq").alias("node"),
-        F.when(~F.col("terminal"), F.col("link")).alias("ptr"),
-        F.col("terminal").alias("value"),
-    )
-    return climb(nodes).where(F.col("value")).select(F.col("node").alias("seq"))
 
 
-def _accepted_by_levels(rows: DataFrame, known_parent: F.Column) -> DataFrame:
-    """Accepted deliveries (``seq``) by semi-naive iteration, one level per round."""
-    accepted = cut(rows.where(F.col("anchored") | known_parent).select("seq", "comment_id"), "accepted")
-    parts = [accepted]
-    pending = cut(
-        rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
-            "seq", "comment_id", "parent_comment_id"
+def _accepted(rows: DataFrame, terminal: F.Column, changed: DataFrame) -> DataFrame:
+    """Accepted deliveries (``seq``); ``terminal`` is true for those accepted whatever their parent comment.
+
+    Replies to a comment with ``changed`` parents end a chain, as the latest
+    delivery of such a comment may be lost where an earlier one was accepted.
+    All others climb to the end of their chain; which of the waiting replies are
+    accepted then follows from the deliveries of the changed comments alone.
+    """
+    waits = changed.select(F.col("comment_id").alias("parent_comment_id"), F.lit(True).alias("waits"))
+    marked = cut(
+        spread_left_join(rows.withColumn("terminal", terminal), waits, "parent_comment_id").withColumn(
+            "waits", ~F.col("terminal") & F.coalesce("waits", F.lit(False))
         ),
-        "pending",
+        "waiting",
     )
-    frontier = accepted
-    while not frontier.isEmpty():
-        hits = (
-            pending.join(
-                frontier.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("parent_seq")),
-                "parent_comment_id",
-            )
-            .where(F.col("parent_seq") < F.col("seq"))
-            .select("seq", "comment_id")
-            .dropDuplicates(["seq"])
-        )
-        frontier = cut(hits, "accepted")
-        parts.append(frontier)
-        pending = cut(pending.join(frontier.select("seq"), "seq", "left_anti"), "pending")
-    return _union_all(parts).select("seq")
+    ends = F.col("terminal") | F.col("waits")
+    nodes = marked.join(_latest_parents(marked, ends), "seq", "left").select(
+        F.col("seq").alias("node"),
+        F.col("link").alias("ptr"),
+        F.struct("terminal", F.when(F.col("waits"), F.col("seq")).alias("reply")).alias("value"),
+    )
+    found = cut(climb(nodes).select(F.col("node").alias("seq"), "value.*"), "chain_ends")
+    waiting = marked.where("waits").select(F.col("seq").alias("reply"), "parent_comment_id")
+    given = cut(
+        marked.join(changed, "comment_id", "left_semi")
+        .select("seq", F.col("comment_id").alias("parent_comment_id"))
+        .join(found, "seq")
+        .where("terminal or reply is not null"),
+        "changed_deliveries",
+    )
+    taken, new = None, given.where("terminal")
+    while not new.isEmpty():
+        first = new.groupBy("parent_comment_id").agg(F.min("seq").alias("first_seq"))
+        more = waiting.join(first, "parent_comment_id").where("first_seq < reply").select("reply")
+        more = cut(more if taken is None else more.join(taken, "reply", "left_anti"), "taken_replies")
+        taken = more if taken is None else cut(taken.unionByName(more), "taken_replies")
+        new = given.join(more, "reply", "left_semi")
+    accepted = found.where("terminal").select("seq")
+    return accepted if taken is None else accepted.unionByName(found.join(taken, "reply", "left_semi").select("seq"))
 
 
 def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -263,18 +260,16 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
             F.struct(F.col("known_root").alias("root"), (F.col("known_depth") + 1).cast("bigint").alias("base")),
         )
     )
-    if _payloads_agree(rows):
-        found = _roots_by_forest(rows, known_parent, terminal_value)
+    terminal = F.col("anchored") | known_parent
+    changed = cut(_changed_parents(rows), "changed_parents")
+    if changed.isEmpty():
+        found = _roots_by_forest(rows, terminal, terminal_value)
         if found is not None:
             return found
-        accepted_seq = _accepted_by_forest(rows, known_parent)
-    else:
-        accepted_seq = _accepted_by_levels(rows, known_parent)
-    accepted = cut(rows.join(accepted_seq, "seq", "left_semi"), "accepted_rows")
+    accepted = cut(rows.join(_accepted(rows, terminal, changed), "seq", "left_semi"), "accepted_rows")
     first_accepted = accepted.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(
         F.min("seq").alias("parent_seq")
     )
-    terminal = F.col("anchored") | known_parent
     nodes = spread_left_join(accepted, first_accepted, "parent_comment_id").select(
         F.col("seq").alias("node"),
         F.when(~terminal, F.col("parent_seq")).alias("ptr"),
@@ -295,7 +290,7 @@ def _root_rows(accepted: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _roots_by_forest(rows: DataFrame, known_parent: F.Column, terminal_value: F.Column) -> DataFrame | None:
+def _roots_by_forest(rows: DataFrame, terminal: F.Column, terminal_value: F.Column) -> DataFrame | None:
     """Acceptance, roots and depths in one climb over latest-earlier-delivery links.
 
     The root and depth reached through the latest earlier delivery of the
@@ -304,17 +299,7 @@ def _roots_by_forest(rows: DataFrame, known_parent: F.Column, terminal_value: F.
     that arrived between two deliveries). That case is detected afterwards;
     the caller then resolves roots in a second climb over chosen parents.
     """
-    replies = rows.where(~F.col("anchored") & ~known_parent & F.col("parent_comment_id").isNotNull()).select(
-        "seq", "parent_comment_id"
-    )
-    earlier = rows.select(F.col("comment_id").alias("parent_comment_id"), F.col("seq").alias("prior_seq"))
-    links = (
-        replies.join(earlier, "parent_comment_id")
-        .where(F.col("prior_seq") < F.col("seq"))
-        .groupBy("seq")
-        .agg(F.max("prior_seq").alias("link"))
-    )
-    terminal = F.col("anchored") | known_parent
+    links = _latest_parents(rows, terminal)
     nodes = rows.select("seq", terminal.alias("terminal"), terminal_value.alias("tv")).join(links, "seq", "left").select(
         F.col("seq").alias("node"),
         F.when(~F.col("terminal"), F.col("link")).alias("ptr"),
