@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadrank.operators.components import connected_components
 from threadrank.session import cut
 
 
@@ -36,66 +37,46 @@ def thread_like_counts(likes: DataFrame, comment_roots: DataFrame) -> DataFrame:
     )
 
 
-def liker_edges(likes: DataFrame, friendships: DataFrame) -> DataFrame:
-    """Undirected friendship edges between two likers of the same comment.
+def liker_edges(likers: DataFrame, friendships: DataFrame) -> DataFrame:
+    """Friendships between two likers of the same comment: ``comment_id, a, b``, one row per pair.
 
-    Columns: comment_id, a, b with a < b, one row per pair.
+    ``likers`` has one row per comment and user. Every friendship looks through
+    the likes of the friend who has fewer of them, so popular users and busy
+    likers are only looked up.
     """
-    likers = likes.select("comment_id", "user_id").distinct()
+    likes_of = likers.groupBy("user_id").agg(F.count("*").alias("n"))
     pairs = friendships.select(
-        F.least("user_id_1", "user_id_2").alias("a"), F.greatest("user_id_1", "user_id_2").alias("b")
-    ).where(F.col("a") != F.col("b")).distinct()
+        F.least("user_id_1", "user_id_2").alias("x"), F.greatest("user_id_1", "user_id_2").alias("y")
+    ).where("x != y").distinct()
+    sized = pairs.join(likes_of.toDF("x", "n_x"), "x").join(likes_of.toDF("y", "n_y"), "y")
+    x_first = F.col("n_x") <= F.col("n_y")
+    directed = sized.select(F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("a"), F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("b"))
     return (
         likers.withColumnRenamed("user_id", "a")
-        .join(pairs, "a")
+        .join(directed, "a")
         .join(likers.withColumnRenamed("user_id", "b"), ["comment_id", "b"])
         .select("comment_id", "a", "b")
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component label (smallest member) per node, within each ``comment_id``.
-
-    ``nodes``: comment_id, node. ``edges``: comment_id, a, b (undirected).
-    Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label; rounds repeat until no label
-    changes, which takes about the component's diameter in rounds at most.
-    """
-    links = cut(
-        edges.select("comment_id", F.col("a").alias("node"), F.col("b").alias("nb")).unionByName(
-            edges.select("comment_id", F.col("b").alias("node"), F.col("a").alias("nb"))
-        ),
-        "cc_links",
-    )
-    labels = cut(nodes.select("comment_id", "node", F.col("node").alias("label")), "cc_labels")
-    while True:
-        offered = links.join(labels.withColumnRenamed("node", "nb").withColumnRenamed("label", "offer"), ["comment_id", "nb"])
-        best = offered.groupBy("comment_id", "node").agg(F.min("offer").alias("offer"))
-        merged = labels.join(best, ["comment_id", "node"], "left").select(
-            "comment_id", "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = merged.join(
-            merged.select("comment_id", F.col("node").alias("label"), F.col("label").alias("label2")),
-            ["comment_id", "label"],
-            "left",
-        ).select("comment_id", "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = cut(jumped, "cc_labels")
-        changed = jumped.join(labels, ["comment_id", "node", "label"], "left_anti")
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def liker_communities(likes: DataFrame, friendships: DataFrame, comment_ids: DataFrame) -> DataFrame:
     """Per liked known comment: ``comment_id, n_likers, communities, largest_community``."""
     known = comment_ids.select("comment_id").distinct()
-    liked = likes.join(known, "comment_id", "left_semi")
-    nodes = liked.select("comment_id", F.col("user_id").alias("node")).distinct()
-    labels = connected_components(nodes, liker_edges(liked, friendships))
-    sizes = labels.groupBy("comment_id", "label").agg(F.count("*").alias("size"))
-    return sizes.groupBy("comment_id").agg(
-        F.sum("size").cast("bigint").alias("n_likers"),
-        F.count("*").cast("bigint").alias("communities"),
-        F.max("size").cast("bigint").alias("largest_community"),
+    likers = cut(likes.join(known, "comment_id", "left_semi").select("comment_id", "user_id").distinct(), "likers")
+
+    def member(user: str) -> F.Column:
+        return F.struct("comment_id", F.col(user).alias("user_id"))
+
+    friends = liker_edges(likers, friendships).select(member("a").alias("src"), member("b").alias("dst"))
+    circles = connected_components(friends).groupBy("component").agg(F.count("*").alias("size"))
+    linked = circles.groupBy(F.col("component.comment_id").alias("comment_id")).agg(
+        F.count("*").alias("circles"), F.sum("size").alias("members"), F.max("size").alias("largest")
+    )
+    totals = likers.groupBy("comment_id").agg(F.count("*").alias("n_likers"))
+    alone = F.col("n_likers") - F.coalesce("members", F.lit(0))
+    return totals.join(linked, "comment_id", "left").select(
+        "comment_id",
+        "n_likers",
+        (alone + F.coalesce("circles", F.lit(0))).alias("communities"),
+        F.coalesce("largest", F.lit(1)).cast("bigint").alias("largest_community"),
     )
