@@ -95,6 +95,14 @@ WHERE user_id IS NOT NULL GROUP BY user_id
 )
 
 
+def value_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every user's comment ids, one row per value, for users of any activity."""
+    return _by_user(spark, data_dir).select("user_id", "batch_no", "seq", "comment_id")
+
+
+VALUE_HISTORY_ROWS_SQL = _C + "SELECT user_id, batch_no, seq, comment_id FROM c WHERE user_id IS NOT NULL"
+
+
 def posts_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post id to the arrival numbers of its latest delivery batch."""
     rows = deliveries(read_table(prepare(spark), data_dir, "posts"))

@@ -119,6 +119,14 @@ GROUP BY ids.post_id
 )
 
 
+def thread_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment deliveries of every thread, one row each, for threads of any size."""
+    return inputs.root_map(spark, data_dir).select("post_id", "seq", "comment_id", "depth")
+
+
+THREAD_COMMENT_ROWS_SQL = with_threads("SELECT post_id, seq, comment_id, depth FROM roots")
+
+
 def reply_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments on reply loops, with the length of their shortest loop."""
     return ops.reply_cycles(inputs.comments(spark, data_dir))
