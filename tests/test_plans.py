@@ -7,6 +7,8 @@ import os
 import pytest
 
 from threadrank.plans import ingest, leaderboard, likes, scoring, state, threads
+from threadrank.sources.tables import in_range_of, read_table
+from threadrank.streaming.jobs import counting_since
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -49,3 +51,14 @@ def test_only_needed_columns_are_read(spark, tables_root):
     plan = _plan(scoring.post_scores(spark, os.path.join(tables_root, "sf0.001")))
     posts_scan = next(line for line in plan.splitlines() if "FileScan" in line and "posts.parquet" in line)
     assert "content" not in posts_scan and "user_name" not in posts_scan
+
+
+def test_stored_tables_of_streams_are_read_by_range(spark, tables_root):
+    """What a micro-batch reads of a stored table is bounded by literals that its scan can use."""
+    posts = read_table(spark, os.path.join(tables_root, "sf0.001"), "posts")
+    named = spark.createDataFrame([(5,), (9,), (None,)], "id long")
+    by_id = _plan(in_range_of(posts, "post_id", named))
+    assert "GreaterThanOrEqual(post_id,5)" in by_id and "LessThanOrEqual(post_id,9)" in by_id
+    assert in_range_of(posts, "post_id", named.where("id > 9")).isEmpty()
+    by_time = _plan(counting_since(posts, 1_600_000_000_000_000))
+    assert "GreaterThan(ts," in by_time

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadrank.session import cut, cut_grid
-from threadrank.sources.tables import clean_comments, clean_posts
+from threadrank.sources.tables import clean_comments, clean_posts, in_range_of
 
 
 
@@ -233,11 +233,11 @@ def resolve_roots(posts: DataFrame, comments: DataFrame, known: DataFrame | None
         # this batch names, never aggregate the whole history.
         batch = clean_comments(comments)
         named_posts = batch.select(F.col("parent_post_id").alias("post_id")).where(F.col("post_id").isNotNull())
-        posts = posts.join(named_posts.distinct(), "post_id", "left_semi")
+        posts = in_range_of(posts, "post_id", named_posts).join(named_posts.distinct(), "post_id", "left_semi")
         named_parents = batch.select(F.col("parent_comment_id").alias("comment_id")).where(
             F.col("comment_id").isNotNull()
         )
-        known = known.join(named_parents.distinct(), "comment_id", "left_semi")
+        known = in_range_of(known, "comment_id", named_parents).join(named_parents.distinct(), "comment_id", "left_semi")
     rows = anchor_comments(posts, comments)
     if known is not None:
         stored = known.groupBy(F.col("comment_id").alias("parent_comment_id")).agg(

@@ -27,6 +27,17 @@ def deliveries(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def in_range_of(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose ``column`` lies between the least and greatest of the one-column table ``ids``.
+
+    The bounds are literals, so a scan of a large stored table skips the files and
+    row groups that lie outside. Without ids there are no rows.
+    """
+    name = ids.columns[0]
+    lo, hi = ids.agg(F.min(name), F.max(name)).first()
+    return stored.where(F.col(column).between(lo, hi))
+
+
 def clean_posts(posts: DataFrame) -> DataFrame:
     """Post deliveries that can be placed in time (non-null ``ts``)."""
     return deliveries(posts.where(F.col("ts").isNotNull()))

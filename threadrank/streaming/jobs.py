@@ -16,6 +16,7 @@ same folder goes on where the last one ended or was stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from threadrank.plans.sql_common import THREAD_CTES
 from threadrank.session import cut, prepare, scratch_path
 from threadrank.sources import feed as feed_src
 from threadrank.sources import snapshots as snap_src
-from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, read_table
+from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, in_range_of, read_table
 from threadrank.streaming import incremental
 from threadrank.streaming.sinks import BATCHES_PER_PART, append_new, append_versions, latest_versions, part_of, read_or_empty, table_exists
 
@@ -190,7 +191,8 @@ def comment_state_batch(out_dir: str, preview_rows: int = 50) -> Callable[[DataF
     alone and stored as a new version; the state tables are the newest version
     per key. Reply mappings are recomputed for the replies in the touched
     ranges (only those can see the new direct rows), by an as-of join against
-    the direct rows of the whole log with the small side broadcast.
+    the direct rows of the parents they name. The preview shows up to
+    ``preview_rows`` entries per state table, of those that this micro-batch set.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -221,23 +223,24 @@ def comment_state_batch(out_dir: str, preview_rows: int = 50) -> Callable[[DataF
 
         replies = recent.where(F.col("parent_comment_id").isNotNull())
         parent_ids = replies.select(F.col("parent_comment_id").alias("comment_id")).distinct()
-        direct_log = state_ops.direct_rows(log).join(parent_ids, "comment_id", "left_semi")
+        direct_log = in_range_of(state_ops.direct_rows(log), "comment_id", parent_ids).join(parent_ids, "comment_id", "left_semi")
         mapped = state_ops.reply_mappings(replies.unionByName(direct_log)).join(
             replies.select("seq"), "seq", "left_semi"
         )
         append_versions(mapped.withColumn("part", part_of()), f"{out_dir}/reply_mappings", ("seq",), epoch)
         if preview_rows:
-            previews = [
-                comment_parents_table(spark, out_dir).orderBy("comment_id").limit(preview_rows)
-                .select(F.lit("comment_parents_state").alias("table"), F.col("comment_id").alias("key"), F.to_json(F.struct("*")).alias("row")),
-                direct_comment_table(spark, out_dir).orderBy("comment_id").limit(preview_rows)
-                .select(F.lit("direct_comment_state").alias("table"), F.col("comment_id").alias("key"), F.to_json(F.struct("*")).alias("row")),
-                reply_post_table(spark, out_dir).orderBy("comment_id").limit(preview_rows)
-                .select(F.lit("reply_post_map").alias("table"), F.col("comment_id").alias("key"), F.to_json(F.struct("*")).alias("row")),
+            changed = {
+                "comment_parents_state": parents,
+                "direct_comment_state": direct_versions.select("comment_id", "post_id"),
+                "reply_post_map": state_ops.upsert(mapped, "comment_id", F.col("post_id"), "post_id"),
+            }
+            shown = [
+                state_ops.preview(table, "comment_id", preview_rows).select(
+                    F.lit(name).alias("table"), F.col("comment_id").alias("key"), F.to_json(F.struct("*")).alias("row")
+                )
+                for name, table in changed.items()
             ]
-            shown = previews[0].unionByName(previews[1]).unionByName(previews[2])
-            shown = shown.withColumn("epoch", F.lit(epoch).cast("bigint"))
-            shown.write.mode("overwrite").parquet(f"{out_dir}/previews/epoch={epoch}")
+            reduce(DataFrame.unionByName, shown).write.mode("overwrite").parquet(f"{out_dir}/previews/epoch={epoch}")
 
     return process
 
@@ -332,6 +335,11 @@ LAST_BOARD_SCHEMA = (
 )
 
 
+def counting_since(elements: DataFrame, clock: int) -> DataFrame:
+    """Elements that still count at ``clock`` (microseconds) or later; the bound reaches the scan."""
+    return elements.where(F.col("ts") > F.timestamp_micros(F.lit(clock - HORIZON_DAYS * DAY_MICROS)))
+
+
 def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int = 3) -> None:
     """Extend the stored root map, elements and change log with one micro-batch.
 
@@ -363,7 +371,7 @@ def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int
     oldest = elements.where(~before).agg(F.min(micros("ts")).alias("t")).first()["t"]
     if oldest is None:
         return
-    window = elements.where(micros("ts") > F.lit(oldest - HORIZON_DAYS * DAY_MICROS))
+    window = counting_since(elements, oldest)
     # The last emitted board lives in a small table with one version per
     # micro-batch that emitted, so the change log itself is never scanned.
     last_path = f"{out_dir}/last_board"

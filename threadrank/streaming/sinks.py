@@ -44,8 +44,15 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def append_new(df: DataFrame, path: str, keys: tuple[str, ...] = ("seq",), part_col: str = "part") -> None:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet."""
-    spark = df.sparkSession
-    new = df.dropDuplicates(list(keys))
+    rows = df.dropDuplicates(list(keys)).persist()
+    try:
+        _append_new(rows, path, keys, part_col)
+    finally:
+        rows.unpersist()
+
+
+def _append_new(new: DataFrame, path: str, keys: tuple[str, ...], part_col: str) -> None:
+    spark = new.sparkSession
     if table_exists(spark, path):
         touched = new.select(part_col).distinct()
         # ``touched`` has at most one row per stored partition (a time range),
