@@ -109,6 +109,13 @@ def test_near_groups_name_the_smallest_id(documents, odd_texts):
     assert 4 in ids and 5 not in ids and 2 not in ids and None not in ids
 
 
+def test_one_document_of_a_group_stays_where_ids_repeat(documents):
+    one, other = "alpha beta gamma delta epsilon zeta", "some quite different words stand here instead"
+    kept = simhash.drop_near_copies(documents([(5, one, "a"), (3, one.upper(), "a"), (5, other, "a"), (None, other.upper(), "a"), (5, other.title(), "b")]))
+    groups = Counter(r.text.lower() for r in kept.collect())
+    assert groups == {one: 1, other: 1}
+
+
 def test_targets_share_all_words_below_the_caps():
     targets = mixing.share_targets([100, 10, 1000], [5, 2, 1])
     assert targets[0] == 300 and targets[1] == 30 and sum(targets) == pytest.approx(1110)
@@ -158,6 +165,10 @@ def test_shards_hold_equal_counts_in_gapless_slots(documents, odd_texts, tmp_pat
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in placed) == Counter(
         (i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, _ in rows
     )
+    sharding.write_shards(docs.withColumnRenamed("kept", "shard"), f"{tmp_path}/shards", ("lang", "source"), shards=7)
+    back = docs.sparkSession.read.parquet(f"{tmp_path}/shards")
+    assert Counter((r.doc_id, r.text, r.source) for r in back.collect()) == Counter(rows)
+    assert np.ptp([r["count"] for r in back.groupBy("shard").count().collect()]) <= 1
 
 
 def test_empty_tables(documents):

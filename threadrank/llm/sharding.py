@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import read_table, whole_text
+from threadrank.llm.words import as_row, read_table, whole_text
 from threadrank.operators.numbering import numbered
 
 SHARDS = 40
@@ -74,6 +74,21 @@ def curve_position(docs: DataFrame, dimensions: Sequence[str], bits: int = BITS)
     return F.get(F.lit(order), cell)
 
 
+def _placed(docs: DataFrame, dimensions: Sequence[str], shards: int, id_col: str, text: str, bits: int, *carried: Column) -> DataFrame:
+    """``_id, size, text_crc32, shard, slot`` of every row, and the columns ``carried`` along."""
+    body = whole_text(F.col(text))
+    keyed = docs.select(
+        F.col(id_col).alias("_id"),
+        (F.octet_length(body) + 16).cast("long").alias("size"),
+        F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
+        curve_position(docs, dimensions, bits).alias("_curve"),
+        *carried,
+    )
+    ranked = numbered(keyed, "_curve", "text_crc32", "_id", number="rank", total="total")
+    first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
+    return ranked.withColumn("shard", F.expr(f"(rank * {shards}) div total").cast("int")).withColumn("slot", (F.col("rank") - first).cast("long"))
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str],
@@ -88,25 +103,20 @@ def assign_shards(
     gaps in curve order; equal texts in one cell lie together. Null texts count
     as empty. Only these few columns are sorted; texts stay where they are.
     """
-    body = whole_text(F.col(text))
-    keyed = docs.select(
-        F.col(id_col).alias("_id"),
-        (F.octet_length(body) + 16).cast("long").alias("size"),
-        F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
-        curve_position(docs, dimensions, bits).alias("_curve"),
-    )
-    ranked = numbered(keyed, "_curve", "text_crc32", "_id", number="rank", total="total")
-    return ranked.withColumn("shard", F.expr(f"(rank * {shards}) div total")).select(
-        F.col("_id").alias(id_col), "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
-        (F.col("rank") - F.expr(f"(shard * total + {shards - 1}) div {shards}")).cast("long").alias("slot"),
-    )
+    placed = _placed(docs, dimensions, shards, id_col, text, bits)
+    return placed.select(F.col("_id").alias(id_col), "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, dimensions: Sequence[str], shards: int = SHARDS, id_col: str = "doc_id", text: str = "text") -> None:
-    """Write ``docs`` to a new folder, one subfolder per shard, rows in curve order."""
-    placed = assign_shards(docs, dimensions, shards, id_col, text).select(F.col(id_col).alias("_key"), "shard", F.col("slot").alias("_slot"))
-    rows = docs.join(placed, docs[id_col] == placed["_key"]).drop("_key")
-    rows.repartition(shards, "shard").sortWithinPartitions("shard", "_slot").drop("_slot").write.mode("errorifexists").partitionBy("shard").parquet(path)
+    """Write ``docs`` to a new folder, one subfolder ``shard=N`` per shard, rows in curve order.
+
+    Every row is written once, also where ids are null or repeated. The shard
+    takes the place of a column of that name.
+    """
+    placed = _placed(docs, dimensions, shards, id_col, text, BITS, as_row(docs).alias("_doc"))
+    ordered = placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    own = [F.col("_doc")[c].alias(c) for c in docs.columns if c != "shard"]
+    ordered.select(*own, "shard").write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import read_table, small_batches
+from threadrank.llm.words import read_table, small_batches, whole_text
 from threadrank.operators.components import connected_components
 from threadrank.session import cut, cut_split
 
@@ -138,6 +138,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], "src long, dst long")
 
 
+def _first_reached(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``fp, first``: for every fingerprint, the least ``first`` among all rows that its links reach."""
+    prints = cut(marked.groupBy("fp").agg(F.min(first).alias("own")), "distinct-fingerprints")
+    joined = connected_components(fingerprint_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    linked = joined.join(prints, "fp")
+    least = linked.groupBy("component").agg(F.min("own").alias("least"))
+    reached = linked.join(least, "component").select("fp", "least")
+    return prints.join(reached, "fp", "left").select("fp", F.coalesce("least", "own").alias("first"))
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -148,23 +158,28 @@ def near_groups(
     """
     small_batches(docs.sparkSession)
     marked = cut(docs.select(F.col(id_col).alias("_id"), fingerprints(F.col(text), shingle_words).alias("fp")), "fingerprints")
-    prints = cut(marked.groupBy("fp").agg(F.min("_id").alias("first_id")), "distinct-fingerprints")
-    joined = connected_components(fingerprint_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    linked = joined.join(prints, "fp")
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    reached = linked.join(least, "component").select("fp", "least_id")
-    named = prints.join(reached, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id"))
-    return marked.join(named, "fp").select(F.col("_id").alias(id_col), "fp", "component_id")
+    named = _first_reached(marked, F.col("_id"), max_bits)
+    return marked.join(named, "fp").select(F.col("_id").alias(id_col), "fp", F.col("first").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of every group, with the columns of ``docs``.
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One document of every group, the one with the smallest id, with the columns of ``docs``.
 
-    Rows with a null id stay only where no row of their group has an id.
+    A row without an id stays only where no row of its group has one. Different
+    texts may share an id: a document is known by its id and text together, so
+    only rows that repeat both stay together.
     """
-    groups = near_groups(docs, id_col, text)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
+    small_batches(docs.sparkSession)
+    key, content = F.col(id_col), F.xxhash64(whole_text(F.col(text)))
+    marked = cut(
+        docs.select(F.struct(key.isNull().alias("no_id"), key.alias("id"), content.alias("content")).alias("row"), fingerprints(F.col(text), shingle_words).alias("fp")),
+        "fingerprints",
+    )
+    kept = _first_reached(marked, F.col("row"), max_bits).select(F.col("first.id").alias("_kept"), F.col("first.content").alias("_content")).distinct()
+    same = docs[id_col].eqNullSafe(kept["_kept"]) & (F.xxhash64(whole_text(docs[text])) == kept["_content"])
+    return docs.join(kept, same, "left_semi")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
