@@ -146,6 +146,24 @@ def test_mix_comes_near_its_targets_and_repeats(documents):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: len(r.places) for r in plan if r.places})
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_document_longer_than_the_target_leaves_room_for_short_ones(documents, seed):
+    rows = [(0, "w " * 6_000, "a"), *[(i, "w " * 10, "a") for i in range(1, 401)]]  # long one of more than the target
+    rows += [(i, "w " * 10, "b") for i in range(1_000, 2_000)]
+    plan = mixing.plan_mix(documents(rows), weights=(3, 13), seed=seed).collect()
+    taken, target = Counter(), {r.source: r.target for r in plan}
+    for r in plan:
+        taken[r.source] += len(r.places) * r.size
+    assert target["a"] == 3_750 and all(abs(taken[s] - target[s]) <= 10 for s in target)
+    assert all(len(r.places) <= 1 for r in plan if r.source == "a")
+
+
+def test_short_documents_repeat_where_no_other_fits(documents):
+    rows = [(0, "w " * 6_000, "a"), *[(i, "w " * 10, "a") for i in range(1, 201)], *[(i, "w " * 10, "b") for i in range(1_000, 2_000)]]
+    plan = mixing.plan_mix(documents(rows), weights=(1, 3)).collect()
+    assert abs(sum(len(r.places) * r.size for r in plan if r.source == "a") - 4_500) <= 10
+
+
 def test_hilbert_steps_go_to_a_neighbour():
     for dims, bits in ((2, 3), (3, 2), (4, 2)):
         cells = {sharding.hilbert_index(c, bits): c for c in product(range(2**bits), repeat=dims)}

@@ -1,8 +1,9 @@
 """Mix a corpus from its sources in given proportions and deal it to output shards.
 
 Every source has a target size in words. Its documents are put in a random but
-repeatable order and cut into blocks of words; a source that must grow starts
-over from its first document. The blocks each source contributes are dealt to
+repeatable order and taken in turn, past those longer than what is still missing;
+a source that must grow starts over from its first document. What is taken is cut
+into blocks of words. The blocks each source contributes are dealt to
 the output shards by a splitting tree: at each node, the blocks of a range of
 shards are drawn without replacement into its two halves, source by source, by
 the multivariate hypergeometric distribution. Each shard thus gets the exact
@@ -13,7 +14,9 @@ shuffle their rows locally.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +29,31 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 SHARD_WORDS = 4_000_000
 BLOCKS_PER_SHARD = 64
-STRIPES = 256
+#: A source is full when it lacks no more than this share of its target.
+NEAR = 0.001
+#: Documents are repeated before all others are used only where more than this share is missing and no other fits.
+START_OVER = 0.01
+PLACE = "struct<draw:long,number:long>"
+WALKS = f"walks array<struct<turn:int,least:int,most:double,start:{PLACE},stop:{PLACE}>>"
+
+
+@dataclass
+class _Filling:
+    """How far a source is filled: the words it lacks, and the walks through its order that take documents.
+
+    A walk takes, in one turn, the documents from ``start`` to before ``stop``
+    that have ``least`` to ``most`` words. Documents without words are taken by
+    the first walk of a turn only.
+    """
+
+    name: str | None
+    target: float
+    gap: float
+    turn: int
+    walks: list[tuple]
+    start: tuple[int, int] | None = None
+    least: int = 0
+    ended: bool = False
 
 
 def share_targets(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:
@@ -63,26 +90,82 @@ def deal_blocks(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np
     return np.concatenate([deal_blocks(half, left, rng), deal_blocks(quotas - half, shards - left, rng)])
 
 
-def _close_gaps(placed: DataFrame) -> DataFrame:
-    """Take one more document per source: the one whose size comes closest to what its target still lacks."""
-    level = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    gaps = placed.groupBy("source").agg((F.first("target") - F.sum(F.size("taken") * F.col("size"))).alias("gap"))
-    gaps = gaps.withColumnRenamed("source", "s")
-    free = placed.where((F.size("taken") <= level) & (F.size("taken") < MOST_REPEATS))
-    misfit = F.abs(F.col("size") - F.col("gap"))
-    best = (
-        free.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("s")))
-        .where(misfit < F.col("gap"))
-        .drop("s")
-        .groupBy(F.col("source").alias("s"))
-        .agg(F.min(F.struct(misfit, F.col("draw"), F.col("id"))).alias("best"))
-        .select("s", F.col("best.draw").alias("d"), F.col("best.id").alias("i"))
-    )
-    chosen = F.col("source").eqNullSafe(F.col("s")) & F.col("id").eqNullSafe(F.col("i")) & (F.col("draw") == F.col("d"))
-    last = F.array((F.col("target") - F.col("size")).cast("long"))
-    return placed.join(F.broadcast(best), chosen, "left").withColumn(
-        "taken", F.when(F.col("d").isNotNull(), F.concat("taken", last)).otherwise(F.col("taken"))
+def _from(place: Column) -> Column:
+    """Whether a document lies at ``place`` in its source's order or after it; true for a null place."""
+    return F.coalesce(F.struct("draw", "number") >= place, F.lit(True))
+
+
+def _first_too_many(sized: DataFrame, open_: list[_Filling]) -> dict[str | None, tuple[int, tuple[int, int] | None]]:
+    """Per source, walk on through its order past documents longer than its gap, up to the first that no longer fits.
+
+    Returns the words before that document and its place, or all words and None.
+    """
+    spark = sized.sparkSession
+    kind = f"name string, gap double, least int, start {PLACE}"
+    asked = {f.name: (f.name, f.gap, f.least, f.start) for f in open_}
+
+    def free(state: DataFrame) -> DataFrame:
+        rows = sized.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("name")))
+        return rows.where(F.col("size").between(F.col("least"), F.col("gap")) & _from(F.col("start")))
+
+    stripes = free(spark.createDataFrame(list(asked.values()), kind)).groupBy("source", "stripe").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("stripe"))
+    stripes = stripes.withColumn("upto", upto).groupBy("source").agg(
+        F.sum("words").alias("words"), F.min(F.when(F.col("upto") > F.col("gap"), F.struct("stripe", (F.col("upto") - F.col("words")).alias("words")))).alias("full")
     )
+    found = {r.source: (r.words, r.full) for r in stripes.collect()}
+    full = [(*asked[name], *stripe) for name, (_, stripe) in found.items() if stripe]
+    stops = {name: (words, None) for name, (words, _) in found.items()}
+    if full:  # only the stripe in which the gap closes is looked at document by document
+        rows = free(spark.createDataFrame(full, f"{kind}, full long, before long")).where("stripe = full")
+        upto = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("draw", "number").rowsBetween(Window.unboundedPreceding, 0))
+        first = F.min(F.struct("draw", "number", (F.col("upto") - F.col("size")).alias("words"))).alias("stop")
+        for r in rows.withColumn("upto", upto).where("upto > gap").groupBy("source").agg(first).collect():
+            stops[r.source] = (r.stop.words, (r.stop.draw, r.stop.number))
+    return stops
+
+
+def _closest(sized: DataFrame, lacking: list[_Filling]) -> dict[str | None, tuple[int, int]]:
+    """Per source, the place of the document not yet taken in this turn whose size comes closest to the gap."""
+    table = sized.sparkSession.createDataFrame([(f.name, f.gap, f.turn, f.walks) for f in lacking], f"name string, gap double, turn int, {WALKS}")
+    misfit = F.abs(F.col("size") - F.col("gap"))
+    free = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).where((misfit < F.col("gap")) & ~_taken_in(F.col("turn")))
+    return {r.source: (r.best.draw, r.best.number) for r in free.groupBy("source").agg(F.min(F.struct(misfit, "draw", "number")).alias("best")).collect()}
+
+
+def _taken_in(turn: Column) -> Column:
+    """Whether one of its source's ``walks`` takes a document in this turn."""
+    return F.exists("walks", lambda w: (w["turn"] == turn) & F.col("size").between(w["least"], w["most"]) & _from(w["start"]) & ~(w["stop"].isNotNull() & _from(w["stop"])))
+
+
+def _fill(sized: DataFrame, fillings: list[_Filling]) -> None:
+    """Walk through every source until it holds its target.
+
+    A document longer than what is still missing is passed over, and the walk
+    goes on behind it with shorter ones. Each document passed over at the end of
+    a walk is shorter than the one before, which in a random order happens a
+    logarithmic number of times. Where no document is left that fits and much is
+    still missing, the source starts over. One last document may then bring it
+    closer to its target.
+    """
+    open_ = [f for f in fillings if f.turn < MOST_REPEATS and f.gap > NEAR * f.target]
+    while open_:
+        stops = _first_too_many(sized, open_)
+        for f in open_:
+            words, stop = stops.get(f.name, (0, None))
+            f.walks.append((f.turn, f.least, f.gap, f.start, stop))
+            f.gap, f.start, f.least = f.gap - words, stop, 1
+            f.ended = f.gap <= NEAR * f.target
+            if stop is None and not f.ended:
+                f.ended = f.turn + 1 == MOST_REPEATS or f.gap <= START_OVER * f.target
+                f.turn += not f.ended
+        open_ = [f for f in open_ if not f.ended]
+    lacking = [f for f in fillings if f.turn < MOST_REPEATS and f.gap > 0]
+    last = _closest(sized, lacking) if lacking else {}
+    for f in lacking:
+        if f.name in last:
+            draw, number = last[f.name]
+            f.walks.append((f.turn, 0, math.inf, (draw, number), (draw, number + 1)))
 
 
 def plan_mix(
@@ -106,9 +189,9 @@ def plan_mix(
     spark = docs.sparkSession
     sized = docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
     draw = F.xxhash64(F.lit(seed), "id")
-    sized = cut(sized.withColumns({"draw": draw, "stripe": F.pmod(draw, F.lit(STRIPES))}), "mix-sizes")
-    stripes = sized.groupBy("source", "stripe").agg(F.sum("size").alias("words"))
-    names = [r for r in stripes.groupBy("source").agg(F.sum("words").alias("words")).collect()]
+    # Stripes, 256 a source, are runs of the order: running sums are taken in each and joined up.
+    sized = cut(sized.withColumns({"draw": draw, "stripe": F.shiftright(draw, 56), "number": F.monotonically_increasing_id()}), "mix-sizes")
+    names = sized.groupBy("source").agg(F.sum("size").alias("words")).collect()
     names.sort(key=lambda r: (r[0] is None, (r[0] or "").encode()))
     if not names:
         return sized.select(F.col("id").alias(id_col), "source", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
@@ -120,23 +203,31 @@ def plan_mix(
     quotas = np.array([-(-int(t) // block) for t in targets], dtype=np.int64)
     dealt = deal_blocks(quotas, shards, np.random.default_rng(seed))
     ends = dealt.cumsum(axis=0).T.tolist()  # per source: the block number at which each shard's run ends
+    fillings = []
+    for r, size, target in zip(names, sizes, targets, strict=True):
+        turns = min(MOST_REPEATS, int(target // size)) if size else MOST_REPEATS
+        fillings.append(_Filling(r[0], target, target - turns * size, turns, [(k, 0, math.inf, None, None) for k in range(turns)]))
+    _fill(sized, fillings)
     table = spark.createDataFrame(
-        [(r[0], s, t, e) for r, s, t, e in zip(names, sizes, targets, ends, strict=True)],
-        "name string, source_size long, target double, ends array<long>",
+        [(f.name, s, f.target, e, f.walks) for f, s, e in zip(fillings, sizes, ends, strict=True)],
+        f"name string, source_size long, target double, ends array<long>, {WALKS}",
+    )
+    turns = range(MOST_REPEATS)
+    placed = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).withColumns({f"in{k}": _taken_in(F.lit(k)) for k in turns}).drop("walks", "name")
+    words = [F.when(F.col(f"in{k}"), F.col("size")).otherwise(0) for k in turns]
+    stripes = placed.groupBy("source", "stripe").agg(*[F.sum(w).alias(f"words{k}") for k, w in enumerate(words)])
+    whole = Window.partitionBy("source")
+    before = whole.orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stripes.select(
+        F.col("source").alias("s"), F.col("stripe").alias("p"),
+        *[sum((F.sum(f"words{j}").over(whole) for j in range(k)), F.coalesce(F.sum(f"words{k}").over(before), F.lit(0))).alias(f"start{k}") for k in turns],
     )
-    before = Window.partitionBy("source").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stripes.select(F.col("source").alias("s"), F.col("stripe").alias("p"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("stripe_at"))
-    within = Window.partitionBy("source", "stripe").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        sized.withColumn("at", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")) & (F.col("stripe") == F.col("p")))
-        .join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
-        .drop("s", "p", "name")
-        .withColumn("at", F.col("at") + F.col("stripe_at"))
+    within = Window.partitionBy("source", "stripe").orderBy("draw", "number").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumns({f"at{k}": F.coalesce(F.sum(w).over(within), F.lit(0)) for k, w in enumerate(words)}).join(
+        F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")) & (F.col("stripe") == F.col("p"))
     )
-    turns = F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda k: F.col("at") + k * F.col("source_size"))
-    placed = placed.withColumn("taken", F.filter(turns, lambda at: at + F.col("size") <= F.col("target")))
-    placed = _close_gaps(placed).select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "ends", "draw", "taken")
+    taken = F.filter(F.array(*[F.when(F.col(f"in{k}"), F.col(f"at{k}") + F.col(f"start{k}")) for k in turns]), lambda at: at.isNotNull())
+    placed = placed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "ends", "draw", taken.alias("taken"))
     steps = F.lit([1 << i for i in reversed(range(shards.bit_length()))])
 
     def shard_of(at: Column) -> Column:
