@@ -164,6 +164,19 @@ def test_short_documents_repeat_where_no_other_fits(documents):
     assert abs(sum(len(r.places) * r.size for r in plan if r.source == "a") - 4_500) <= 10
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_mixed_one_by_one(documents):
+    rows = [(None if i % 3 else 7, f"text{i} " * 10, "ab"[i % 2]) for i in range(600)]
+    docs = documents(rows)
+    plan = mixing.plan_mix(docs, weights=(3, 1)).collect()
+    target = {r.source: r.target for r in plan}
+    mixed = mixing.mix(docs, weights=(3, 1)).collect()
+    for name, wanted in target.items():
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == name) - wanted) <= 10
+    copies = Counter(r.text for r in mixed)
+    assert {copies[t] for _, t, s in rows if s == "a"} == {1, 2} and {copies[t] for _, t, s in rows if s == "b"} == {0, 1}
+    assert copies == Counter(r.text for r in mixing.mix(docs.repartition(5), weights=(3, 1)).collect())
+
+
 def test_hilbert_steps_go_to_a_neighbour():
     for dims, bits in ((2, 3), (3, 2), (4, 2)):
         cells = {sharding.hilbert_index(c, bits): c for c in product(range(2**bits), repeat=dims)}

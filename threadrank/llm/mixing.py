@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadrank.llm.words import as_row, count_words, read_table
+from threadrank.llm.words import as_row, count_words, read_table, whole_text
 from threadrank.session import cut
 
 WEIGHTS = (5, 2, 1)
@@ -168,6 +168,18 @@ def _fill(sized: DataFrame, fillings: list[_Filling]) -> None:
             f.walks.append((f.turn, 0, math.inf, (draw, number), (draw, number + 1)))
 
 
+def _measured(docs: DataFrame, id_col: str, text: str, source: str, seed: int, *carried: Column) -> DataFrame:
+    """Size and place in the random order of every row, stored with a number that tells rows apart.
+
+    The order follows from ids and texts, so it is the same however the rows are
+    stored; the number only decides between rows that agree in both.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col(id_col), whole_text(F.col(text)))
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), draw.alias("draw"), *carried)
+    # Stripes, 256 a source, are runs of the order: running sums are taken in each and joined up.
+    return cut(sized.withColumns({"stripe": F.shiftright("draw", 56), "number": F.monotonically_increasing_id()}), "mix-sizes")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -186,15 +198,17 @@ def plan_mix(
     weights) is read by the driver; documents never are. Documents without
     words have size 0 and are taken as often as their place in the order says.
     """
-    spark = docs.sparkSession
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
-    draw = F.xxhash64(F.lit(seed), "id")
-    # Stripes, 256 a source, are runs of the order: running sums are taken in each and joined up.
-    sized = cut(sized.withColumns({"draw": draw, "stripe": F.shiftright(draw, 56), "number": F.monotonically_increasing_id()}), "mix-sizes")
+    plan = _planned(_measured(docs, id_col, text, source, seed), weights, shard_words, seed)
+    return plan.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "places")
+
+
+def _planned(sized: DataFrame, weights: Sequence[float], shard_words: int, seed: int) -> DataFrame:
+    """``number, id, source, size, source_size, target, places`` of every measured row."""
+    spark = sized.sparkSession
     names = sized.groupBy("source").agg(F.sum("size").alias("words")).collect()
     names.sort(key=lambda r: (r[0] is None, (r[0] or "").encode()))
     if not names:
-        return sized.select(F.col("id").alias(id_col), "source", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
+        return sized.select("number", "id", "source", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
                             F.array().cast("array<struct<shard:int,slot:long>>").alias("places"))
     sizes = [int(r[1]) for r in names]
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
@@ -227,7 +241,7 @@ def plan_mix(
         F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")) & (F.col("stripe") == F.col("p"))
     )
     taken = F.filter(F.array(*[F.when(F.col(f"in{k}"), F.col(f"at{k}") + F.col(f"start{k}")) for k in turns]), lambda at: at.isNotNull())
-    placed = placed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "ends", "draw", taken.alias("taken"))
+    placed = placed.select("number", "id", "source", "size", "source_size", "target", "ends", "draw", taken.alias("taken"))
     steps = F.lit([1 << i for i in reversed(range(shards.bit_length()))])
 
     def shard_of(at: Column) -> Column:
@@ -237,19 +251,26 @@ def plan_mix(
         return F.least(passed, F.lit(shards - 1))
 
     places = F.transform("taken", lambda at: F.struct(shard_of(at).alias("shard"), F.xxhash64(F.lit(seed), at, "draw").alias("slot")))
-    return placed.select(id_col, "source", "size", "source_size", "target", places.alias("places"))
+    return placed.select("number", "id", "source", "size", "source_size", "target", places.alias("places"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    weights: Sequence[float] = WEIGHTS,
+    source: str = "source",
+    shard_words: int = SHARD_WORDS,
+    seed: int = 17,
+) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it, in shuffled shards.
 
     Partitions are equally full runs of the shards, in the order of their random slots.
-    Rows with equal ids are placed together. Rows with a null id count as one id.
+    Every row is decided on its own, also where ids are null or repeated.
     """
-    plan = plan_mix(docs, id_col=id_col, text=text, **options)
-    copies = plan.groupBy(F.col(id_col).alias("_key")).agg(F.first("places").alias("_places"))
-    rows = docs.select(as_row(docs).alias("_row")).join(copies, F.col("_row")[id_col].eqNullSafe(F.col("_key")))
-    spread = rows.select("_row", F.explode("_places").alias("_place"))
+    rows = _measured(docs, id_col, text, source, seed, as_row(docs).alias("_row"))
+    plan = _planned(rows.drop("_row"), weights, shard_words, seed).where(F.size("places") > 0)
+    spread = rows.select("number", "_row").join(plan.select("number", F.col("places").alias("_places")), "number").select("_row", F.explode("_places").alias("_place"))
     return spread.repartitionByRange("_place.shard", "_place.slot").sortWithinPartitions("_place.shard", "_place.slot").select("_row.*")
 
 
