@@ -154,3 +154,15 @@ def test_licenses_are_found_at_any_place(documents, odd_texts):
         assert got[i] == ({"BSD"} if len(bsd & runs(text)) >= 0.8 * len(bsd) else set())
     assert got[2_000] == {"MIT"} and not any(got[i] for i, *_ in odd_texts)
     assert licenses.find_licenses(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("marker", ["# ", " * ", "// ", "//"])
+def test_comment_markers_do_not_hide_a_notice(documents, marker):
+    rows = []
+    for i, name in enumerate(["BSD", "MIT-text"]):
+        told = licenses.TEMPLATES[name].split()
+        lines = [" ".join(told[k : k + 8]) for k in range(0, len(told), 8)]
+        rows.append((i, "- " * 50 + "a b c d e f\n" + "".join(f"{marker}{line}\n" for line in lines), "a"))
+    found = {r.doc_id: [(m.license, m.share, m.word) for m in r.licenses] for r in licenses.find_licenses(documents(rows)).collect()}
+    assert [found[i][0][:2] for i in (0, 1)] == [("BSD", 1.0), ("MIT-text", 1.0)]
+    assert all(50 <= found[i][0][2] <= 60 for i in (0, 1))  # words of signs only count as places

@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 WINDOW = 4
 BANDS = 4
 MIN_SHARE = 0.8
+#: What stands before the first or after the last letter or digit of a word.
+SIGNS = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]++|[^\p{L}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
 #: Notices by which texts declare their license.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -41,8 +43,11 @@ TEMPLATES = {
 
 
 def shingles(text: Column) -> Column:
-    """Keys of all runs of five words, compared without case and closing punctuation."""
-    plain = F.regexp_replace(ascii_lower(text), r"[.,;:!?)\"']+(?=[\x20\x09-\x0D]|$)", "")
+    """Keys of all runs of five words, compared without case and the signs around words.
+
+    Words of signs only, such as comment markers at line starts, do not count.
+    """
+    plain = F.regexp_replace(ascii_lower(text), SIGNS, "")
     return runs_of_words(words(plain), SHINGLE_WORDS)
 
 
@@ -102,7 +107,10 @@ def find_licenses(
 
     def checked(keys: Column, at: Column) -> Column:
         found = F.array(*[best(keys, at, name, runs) for name, runs, _ in known])
-        return F.when(F.size(at) == 0, none).otherwise(F.array_sort(F.filter(found, lambda m: m.isNotNull())))
+        alone = F.array_sort(F.filter(found, lambda m: m.isNotNull()))
+        in_text = F.filter(F.transform(words(F.col(text)), lambda w, i: F.when(w.rlike(r"[\p{L}\p{N}]"), i)), lambda i: i.isNotNull())
+        placed = let(in_text, lambda real: F.transform(alone, lambda m: F.struct(m["license"].alias("license"), F.get(real, m["word"]).alias("word"), m["share"].alias("share"))))
+        return F.when(F.size(at) == 0, none).otherwise(placed)
 
     return docs.withColumn("licenses", let(shingles(F.col(text)), lambda keys: let(retrieved(keys), lambda at: checked(keys, at))))
 
