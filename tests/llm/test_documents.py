@@ -100,6 +100,18 @@ def test_links_connect_all_fingerprints_within_two_bits(spark, crowded):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, got.values()))
 
 
+def test_links_find_every_pair_within_three_bits(spark):
+    rng = np.random.default_rng(8)
+    prints = [int(p) for p in rng.integers(0, 1 << 63, 150, dtype=np.uint64)]
+    prints += [p ^ sum(1 << int(b) for b in rng.choice(64, 3, replace=False)) for p in prints]
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    want = {frozenset((a, b)) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) % (1 << 64)).bit_count() <= 3}
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), max_bits=3)
+    assert len(want) == 150 and {frozenset(r) for r in links.collect()} == want
+    for blocks in (6, 10, 12, 14, 24, 32, 64):
+        assert sum(~m % (1 << 64) for m in simhash._masks(blocks, 1)) == (1 << 64) - 1  # every bit is left out once
+
+
 def test_near_groups_name_the_smallest_id(documents, odd_texts):
     rows = {(r.doc_id, r.fp, r.component_id) for r in simhash.near_groups(documents(odd_texts)).collect()}
     assert {c for i, _, c in rows if i in (1, 2, 3)} == {1}

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +77,12 @@ def _counts(fp: Column) -> Column:
 
 
 def _masks(blocks: int, left_out: int) -> list[int]:
-    """Signed 64-bit masks that blank every choice of ``left_out`` of the equal ``blocks``."""
-    width = 64 // blocks
-    block = [((1 << width) - 1) << (width * i) for i in range(blocks)]
+    """Signed 64-bit masks that blank every choice of ``left_out`` of the ``blocks``.
+
+    Up to 32 blocks hold whole segments, nearly equally many; 64 are single bits.
+    """
+    edges = [2 * (32 * i // blocks) if blocks <= 32 else i for i in range(blocks + 1)]
+    block = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
     full = (1 << 64) - 1
     masks = [full & ~sum(chosen) for chosen in combinations(block, left_out)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -120,7 +123,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
     Two fingerprints within ``max_bits`` are joined by a link or a chain of links.
     """
     found, left, spark = [], prints, prints.sparkSession
-    grids = [(_counts(F.col("fp")), 2 * max_bits), (_counts(F.col("fp")), 8 * max_bits), (F.col("fp"), 64)]
+    grids = [(_counts(F.col("fp")), min(32, 2 * max_bits)), (_counts(F.col("fp")), min(32, 8 * max_bits)), (F.col("fp"), 64)]
     for axes, blocks in grids:
         masks = F.lit(_masks(blocks, max_bits))
         cells = left.withColumn("axes", axes).select("fp", "axes", F.posexplode(masks).alias("grid", "mask")).select(
