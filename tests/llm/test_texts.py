@@ -156,6 +156,25 @@ def test_licenses_are_found_at_any_place(documents, odd_texts):
     assert licenses.find_licenses(documents([])).count() == 0
 
 
+def test_usual_notices_are_found(documents):
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        gnu.format("General Public License", "3"): "GPL-3.0",
+        gnu.format("General Public License", "2"): "GPL-2.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("Lesser General Public License", "3"): "LGPL-3.0",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "You may use it under the Apache License, Version 2.0 (the License).": "Apache-2.0",
+    }
+    rows = [(i, f"some words before\n{t}\nand after", "a") for i, t in enumerate(notices)]
+    found = {r.doc_id: [m.license for m in r.licenses] for r in licenses.find_licenses(documents(rows)).collect()}
+    assert found == {i: [name] for i, name in enumerate(notices.values())}
+
+
 @pytest.mark.parametrize("marker", ["# ", " * ", "// ", "//"])
 def test_comment_markers_do_not_hide_a_notice(documents, marker):
     rows = []
