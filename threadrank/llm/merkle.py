@@ -23,7 +23,7 @@ from threadrank.operators.numbering import numbered
 from threadrank.session import cut
 
 RUN = 8
-BLOCK = RUN**5
+BLOCK = RUN**4
 NODE = ("_tree", "_at", "_n", "_digest")
 
 
