@@ -58,7 +58,7 @@ def test_pieces_give_the_ids_of_the_whole_text():
         encoder = token_files.Encoder(f.read())
     assert encoder.by_piece
     dice = random.Random(5)
-    letters = " " * 4 + "\t\n\r\x0b\x1c\x1f\x85\xa0 　ab'sé²5α!,🙂<|"
+    letters = " " * 4 + "\t\n\r\x0b\x1c\x1f\x85\xa0\u2003\u3000ab'sé²5α!,×🙂<|"
     texts = ["".join(dice.choices(letters, k=dice.randrange(40))) for _ in range(3_000)]
     assert encoder.encode(texts) == encoder.ids(texts)
 

@@ -36,18 +36,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadrank.llm.words import GAP_CHARACTERS, read_table, whole_text
-from threadrank.session import cut, scratch_path
+from threadrank.session import cut, release_scratch, scratch_mark, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 MAGIC = "TOKS"
 BUNDLE_BYTES = 8 << 20
-SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 1_000, 4_096, 32_768
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 500, 2_048, 32_768
 CACHED_WORDS = 500_000
 PACKED = "part int, at int, first {0}, last {0}, documents long, start long, tokens long, bundle binary"
 
-RARE_GAPS = "\x1c-\x1f\x85\xa0  -     　"
+RARE_GAPS = "\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 GAPS = GAP_CHARACTERS + RARE_GAPS
-PIECE = re.compile(rf"[{GAPS}]*[^{GAPS}]+(?:[{RARE_GAPS}][{GAPS}]*[^{GAPS}]*)*|[{GAPS}]+")
+# A word that ends before an ASCII character that is no letter, or all up to the next white space.
+PIECE = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ -@\[-`{{-~])|[{GAPS}]*[^{GAPS}]+(?:[{RARE_GAPS}][{GAPS}]*[^{GAPS}]*)*|[{GAPS}]+")
 
 
 def default_tokenizer() -> str:
@@ -59,9 +60,9 @@ class Encoder:
     """Encodes texts with a tokenizer, remembering the ids of words.
 
     Byte-level tokens never reach across the place where white space follows
-    another character, so the ids of a text are those of its pieces between such
-    places. Other tokenizers are given whole texts. Strings of special tokens
-    count as ordinary text.
+    another character, or anything else a letter, so the ids of a text are those of
+    its pieces between such places. Other tokenizers are given whole texts. Strings
+    of special tokens count as ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -72,12 +73,29 @@ class Encoder:
         splits = parts.get("pre_tokenizer") or {}
         self.by_piece = parts.get("normalizer") is None and (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex")) == ("ByteLevel", False, True)
         self.known: dict[str, bytes] = {}
+        # A character of a byte-level token stands for a byte.
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.lengths[number] = len(token)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(c.ids, self.kind).tobytes() for c in coded]
 
+    def ids_of_words(self, words: list[str]) -> Iterator[bytes]:
+        """The serialized ids of pieces that start with a space and end with another character.
+
+        Many are encoded as one text, which costs less, and told apart by their bytes.
+        """
+        for start in range(0, len(words), 200):
+            some = words[start : start + 200]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.kind)
+            ends = np.cumsum([len(w.encode()) for w in some])
+            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+            content, size = ids.tobytes(), self.kind.itemsize
+            yield from (content[a * size : b * size] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text, through those of its pieces where that is the same."""
         if not self.by_piece:
@@ -85,8 +103,11 @@ class Encoder:
         pieces = [PIECE.findall(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({p for of_text in pieces for p in of_text if p not in self.known})
-        self.known.update(zip(new, self.ids(new), strict=True))
+        new = {p for of_text in pieces for p in of_text if p not in self.known}
+        words = [p for p in new if p[0] == " " and p[-1] not in GAPS]
+        self.known.update(zip(words, self.ids_of_words(words), strict=True))
+        rest = list(new.difference(words))
+        self.known.update(zip(rest, self.ids(rest), strict=True))
         return [b"".join(map(self.known.__getitem__, of_text)) for of_text in pieces]
 
 
@@ -96,21 +117,30 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _encode(definition: str, end_id: int | None):
+def _encode(definition: str, end_id: int | None, dictionary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
+        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 coded = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
-                yield pa.record_batch([part.column("id"), pa.array(coded, pa.binary())], ["id", "ids"])
+                sizes = pa.array([len(ids) // encoder.kind.itemsize for ids in coded], pa.int64())
+                yield pa.record_batch([part.column("id"), sizes, pa.array(map(pack, coded), pa.binary())], ["id", "n_tokens", "frame"])
 
     return run
 
 
-def _train(samples: list[bytes]) -> bytes:
-    """A dictionary for arrays like the samples; where these are too few to train on, the samples themselves."""
+def _train(docs: DataFrame, encoder: Encoder) -> bytes:
+    """A dictionary for the ids of ``docs``, trained on a stretch of every sampled text, at a place that its hash sets.
+
+    Where the texts are too few to train on, it holds the samples themselves.
+    """
+    drawn = docs.select("text", F.xxhash64("id", F.length("text")).alias("_draw"))
+    at = F.pmod("_draw", F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    stretches = drawn.select("_draw", F.substring("text", at, F.lit(SAMPLE_CHARACTERS)).alias("text")).orderBy("_draw").limit(SAMPLE_DOCUMENTS)
+    samples = encoder.encode([r.text for r in stretches.collect()])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -129,10 +159,8 @@ def _bundle(ids: list, frames: list[bytes], sizes: list[int], id_type: pa.DataTy
     return b"".join([*frames, index, struct.pack("<I", len(index))])
 
 
-def _pack(dictionary: bytes, width: int):
+def _pack(about: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
-        about = {"ids": f"<u{width}", "dictionary": hashlib.sha256(dictionary).hexdigest()}
         part, at, start, size = TaskContext.get().partitionId(), 0, 0, 0
         ids, frames, sizes = [], [], []
 
@@ -147,12 +175,11 @@ def _pack(dictionary: bytes, width: int):
 
         for batch in batches:
             kind = batch.column("id").type
-            for doc_id, coded in zip(batch.column("id").to_pylist(), batch.column("ids"), strict=True):
-                content = coded.as_buffer()
+            for doc_id, n_tokens, frame in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(doc_id)
-                frames.append(pack(content))
-                sizes.append(content.size // width)
-                size += len(frames[-1])
+                sizes.append(n_tokens)
+                frames.append(frame)
+                size += len(frame)
                 if size >= BUNDLE_BYTES:
                     yield finished()
                     at, start, size = at + 1, start + sum(sizes), 0
@@ -174,21 +201,20 @@ def write_tokens(
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as f:
         definition = f.read()
-    width, kind = _encoder(definition).kind.itemsize, dict(docs.select(F.col(id_col).alias("id")).dtypes)["id"]
-    coded = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text)).alias("text")).mapInArrow(_encode(definition, end_id), f"id {kind}, ids binary")
-    coded = cut(coded.withColumns({"_hash": F.xxhash64("ids"), "_row": F.monotonically_increasing_id()}), "token-ids")
-
-    # From every sampled document one stretch at a place that its hash sets.
-    at = F.pmod("_hash", F.greatest(F.floor((F.octet_length("ids") - SAMPLE_BYTES) / width), F.lit(0)) + 1) * width + 1
-    samples = coded.select(F.xxhash64("_hash", "_row").alias("_draw"), F.substring("ids", at.cast("int"), F.lit(SAMPLE_BYTES)).alias("ids"))
-    dictionary = _train([bytes(r.ids) for r in samples.orderBy("_draw").limit(SAMPLE_DOCUMENTS).collect()])
-    spark = docs.sparkSession
-    hashed = bytearray(dictionary), hashlib.sha256(dictionary).hexdigest()
-    spark.createDataFrame([hashed], "content binary, sha256 string").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/dictionary")
-
+    spark, mark = docs.sparkSession, scratch_mark()
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(F.col(text)).alias("text"))
+    kind, encoder = dict(texts.dtypes)["id"], _encoder(definition)
+    dictionary = _train(texts, encoder)
+    about = {"ids": encoder.kind.str, "dictionary": hashlib.sha256(dictionary).hexdigest()}
+    spark.createDataFrame([(bytearray(dictionary), about["dictionary"])], "content binary, sha256 string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{folder}/dictionary")
+
+    coded = texts.mapInArrow(_encode(definition, end_id, dictionary), f"id {kind}, n_tokens long, frame binary")
+    coded = cut(coded.withColumns({"_hash": F.xxhash64("frame"), "_row": F.monotonically_increasing_id()}), "token-frames")
     order = ("id", "_hash", "_row")
-    placed = coded.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "ids")
-    packed = cut(placed.mapInArrow(_pack(dictionary, width), PACKED.format(kind)), "packed-tokens")
+    placed = coded.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "n_tokens", "frame")
+    packed = cut(placed.mapInArrow(_pack(about), PACKED.format(kind)), "packed-tokens")
     before = Window.partitionBy(F.lit(1)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = packed.groupBy("part").agg(F.count("*").alias("_bundles"), F.sum("tokens").alias("_tokens"))  # one row per task
     parts = parts.select("part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_bundles", "_tokens")])
@@ -201,6 +227,7 @@ def write_tokens(
         maxRecordsPerFile=1, lineSep=MAGIC
     ).mode("errorifexists").text(f"{folder}/tokens")
     numbered.select("number", "first", "last", "start", "documents", "tokens").write.mode("errorifexists").parquet(f"{folder}/bundles")
+    release_scratch(spark, mark)
 
 
 def _read(dictionary: bytes, wanted: frozenset | None):
