@@ -89,8 +89,7 @@ def test_leaderboard_stream_equals_batch(spark, tables_root):
         jobs._topic_rows(jobs.file_stream(spark, f"{work}/comments", comments.schema), "comments")
     )
     jobs.run_stream(source, jobs.leaderboard_batch(out), f"{work}/ckpt")
-    jobs._drain(spark, out, None, 3)
-    got = jobs.change_rows(spark.read.parquet(f"{out}/changes"))
+    got = jobs.leaderboard_table(spark, out)
     elements = thread_elements(clean_posts(posts), resolve_roots(posts, comments))
     want = jobs.change_rows(leaderboard_boards(elements, k=3, order="arrival"))
     assert spark_rows(got) == spark_rows(want)

@@ -88,6 +88,7 @@ def _replay_ranges(df: DataFrame, width: int) -> list[tuple[int, int]]:
 
 #: Arrival batches merged per step of a replay: a week of them.
 STEP_BATCHES = 7 * BATCHES_PER_PART
+MERGED_SCHEMA = "reached bigint, deliveries bigint, part bigint"
 
 
 def append_events(spark: SparkSession, data_dir: str, batches_per_step: int = STEP_BATCHES) -> DataFrame:
@@ -106,22 +107,50 @@ def append_events(spark: SparkSession, data_dir: str, batches_per_step: int = ST
     return read_or_empty(spark, history, incremental.HISTORY_SCHEMA).select("seq", "batch_no", "kind", "id", "ts")
 
 
+def reached_by_all(*topics: DataFrame) -> int | None:
+    """The arrival number up to which every topic has landed, or None while one is empty."""
+    ends = [t.agg(F.max("seq")).first()[0] for t in topics]
+    return None if None in ends else min(ends)
+
+
 def extend_root_map_steps(
     spark: SparkSession, data_dir: str, map_path: str, progress_path: str, batches_per_step: int = STEP_BATCHES
 ) -> DataFrame:
-    """Extend the stored root map at ``map_path`` range by range, resuming after the last merged one."""
+    """Extend the stored root map at ``map_path`` range by range, resuming after the last merged delivery.
+
+    Deliveries are merged up to the arrival number that both topics have reached,
+    since a post that still has to land could change what comes after it. The rest
+    is resolved for the result but not stored. A new delivery from before the
+    merged ones is refused.
+    """
     posts = read_table(spark, data_dir, "posts")
     comments = read_table(spark, data_dir, "comments")
-    done = incremental.last_progress(spark, progress_path)
-    both = posts.select("batch_no").unionByName(comments.select("batch_no"))
+    progress = read_or_empty(spark, progress_path, MERGED_SCHEMA)
+    done, merged = progress.agg(F.max("reached"), F.max_by("deliveries", "reached")).first()
+    if done is not None and _deliveries_until(posts, comments, done) != merged:
+        raise ValueError(f"new deliveries from before {done}, which had been processed, have landed: input files are out of order")
+    upto = reached_by_all(posts, comments)
+    ready = F.col("seq") <= F.lit(upto)
+    if done is not None:
+        ready &= F.col("seq") > done
+    both = posts.select("seq", "batch_no").unionByName(comments.select("seq", "batch_no")).where(ready)
     for lo, hi in _replay_ranges(both, batches_per_step):
-        if done is not None and hi <= done:
+        step = ready & F.col("batch_no").between(lo, hi)
+        bound = both.where(F.col("batch_no").between(lo, hi)).agg(F.max("seq")).first()[0]
+        if bound is None:
             continue
-        incremental.extend_root_map(
-            map_path, posts.where(F.col("batch_no") <= hi), comments.where(F.col("batch_no").between(lo, hi))
-        )
-        incremental.record_progress(spark, progress_path, hi)
-    return read_or_empty(spark, map_path, incremental.ROOT_MAP_SCHEMA)
+        incremental.extend_root_map(map_path, posts.where(F.col("seq") <= bound), comments.where(step))
+        merged = [(bound, _deliveries_until(posts, comments, bound), 0)]
+        append_new(spark.createDataFrame(merged, MERGED_SCHEMA), progress_path, keys=("reached",))
+    stored = read_or_empty(spark, map_path, incremental.ROOT_MAP_SCHEMA)
+    rest = comments if upto is None else comments.where(F.col("seq") > upto)
+    return stored.unionByName(resolve_roots(posts, rest, known=stored).withColumn("part", part_of("batch_no")))
+
+
+def _deliveries_until(posts: DataFrame, comments: DataFrame, seq: int) -> int:
+    """How many deliveries of both topics arrived up to ``seq``, copies counted once."""
+    both = posts.select("seq").unionByName(comments.select("seq"))
+    return both.where(F.col("seq") <= seq).distinct().count()
 
 
 def extend_root_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -340,59 +369,55 @@ def counting_since(elements: DataFrame, clock: int) -> DataFrame:
     return elements.where(F.col("ts") > F.timestamp_micros(F.lit(clock - HORIZON_DAYS * DAY_MICROS)))
 
 
-def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int = 3) -> None:
-    """Extend the stored root map, elements and change log with one micro-batch.
+def leaderboard_news(out_dir: str, posts: DataFrame, comments: DataFrame, k: int = 3) -> tuple[int, dict[str, DataFrame]] | None:
+    """What one micro-batch adds to the stored posts, root map, elements and change log.
 
     ``posts`` and ``comments`` are the micro-batch's deliveries, all arriving
     after everything stored. Stored rows of this batch (from an interrupted
-    earlier attempt) are ignored, so a retry writes the same rows again.
+    earlier attempt) are ignored, so a retry gives the same rows again. Returns the
+    batch's first arrival number and the new rows per table; nothing is written.
     """
     spark = posts.sparkSession
-    new_posts = clean_posts(posts)
-    new_comments = comments
-    first = (
-        new_posts.select("seq").unionByName(deliveries(comments).select("seq")).agg(F.min("seq").alias("s")).first()
-    )
-    if first is None or first["s"] is None:
-        return
-    start = first["s"]
+    start = posts.select("seq").unionByName(comments.select("seq")).agg(F.min("seq")).first()[0]
+    if start is None:
+        return None
     before = F.col("seq") < F.lit(start)
-    new_posts = new_posts.withColumn("part", part_of())
-    append_new(new_posts, f"{out_dir}/posts")
-    all_posts = read_or_empty(spark, f"{out_dir}/posts", new_posts.schema)
+    new_posts = cut(clean_posts(posts).withColumn("part", part_of()), "new_posts")
+    all_posts = read_or_empty(spark, f"{out_dir}/posts", new_posts.schema).where(before).unionByName(new_posts)
     known = read_or_empty(spark, f"{out_dir}/root_map", incremental.ROOT_MAP_SCHEMA).where(before)
-    found = resolve_roots(all_posts, new_comments, known=known)
-    append_new(found.withColumn("part", part_of()), f"{out_dir}/root_map")
-    new_elements = thread_elements(new_posts, read_or_empty(spark, f"{out_dir}/root_map", incremental.ROOT_MAP_SCHEMA).where(~before))
-    new_elements = new_elements.withColumn("part", part_of())
-    append_new(new_elements, f"{out_dir}/elements")
-
-    elements = read_or_empty(spark, f"{out_dir}/elements", new_elements.schema)
-    oldest = elements.where(~before).agg(F.min(micros("ts")).alias("t")).first()["t"]
+    found = cut(resolve_roots(all_posts, comments, known=known).withColumn("part", part_of()), "new_roots")
+    new_elements = cut(thread_elements(new_posts, found).withColumn("part", part_of()), "new_elements")
+    news = {"posts": new_posts, "root_map": found, "elements": new_elements}
+    oldest = new_elements.agg(F.min(micros("ts"))).first()[0]
     if oldest is None:
-        return
-    window = counting_since(elements, oldest)
+        return start, news
+    earlier = read_or_empty(spark, f"{out_dir}/elements", new_elements.schema).where(before)
+    window = counting_since(earlier.unionByName(new_elements), oldest)
     # The last emitted board lives in a small table with one version per
     # micro-batch that emitted, so the change log itself is never scanned.
-    last_path = f"{out_dir}/last_board"
     last = (
-        read_or_empty(spark, last_path, LAST_BOARD_SCHEMA)
+        read_or_empty(spark, f"{out_dir}/last_board", LAST_BOARD_SCHEMA)
         .where(F.col("version") < F.lit(start))
         .agg(F.max_by("board", "version").alias("board"))
         .first()
     )
     previous = None if last is None or last["board"] is None else [(r["post_id"], r["score"]) for r in last["board"]]
-    boards = cut(
-        leaderboard_boards(window, k=k, order="arrival", emit_after_seq=start - 1, previous=previous), "new_changes"
-    )
-    append_new(boards.withColumn("part", part_of()), f"{out_dir}/changes")
-    newest = boards.agg(F.max_by("board", "seq").alias("board")).where(F.col("board").isNotNull())
-    append_versions(
-        newest.withColumn("slot", F.lit(0).cast("bigint")).withColumn("part", F.lit(0).cast("bigint")),
-        last_path,
-        ("slot",),
-        start,
-    )
+    boards = leaderboard_boards(window, k=k, order="arrival", emit_after_seq=start - 1, previous=previous)
+    return start, news | {"changes": cut(boards.withColumn("part", part_of()), "new_changes")}
+
+
+def leaderboard_step(out_dir: str, posts: DataFrame, comments: DataFrame, k: int = 3) -> None:
+    """Extend the stored posts, root map, elements and change log with one micro-batch."""
+    added = leaderboard_news(out_dir, posts, comments, k)
+    if added is None:
+        return
+    start, news = added
+    for table, rows in news.items():
+        append_new(rows, f"{out_dir}/{table}")
+    if "changes" in news:
+        newest = news["changes"].agg(F.max_by("board", "seq").alias("board")).where(F.col("board").isNotNull())
+        slot = F.lit(0).cast("bigint")
+        append_versions(newest.withColumns({"slot": slot, "part": slot}), f"{out_dir}/last_board", ("slot",), start)
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
@@ -430,24 +455,28 @@ def leaderboard_batch(out_dir: str, k: int = 3) -> Callable[[DataFrame, int], No
     return process
 
 
-def _drain(spark: SparkSession, out_dir: str, upto: int | None, k: int) -> None:
-    """Process the pending rows up to arrival number ``upto``, or all of them."""
-    progress_path = f"{out_dir}/leaderboard_progress"
-    ready = spark.read.parquet(f"{out_dir}/pending")
-    done = incremental.last_progress(spark, progress_path)
-    if upto is not None:
-        ready = ready.where(F.col("seq") <= upto)
+def _pending(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Posts and comments that have landed but not been processed."""
+    rows = spark.read.parquet(f"{out_dir}/pending")
+    done = incremental.last_progress(spark, f"{out_dir}/leaderboard_progress")
     if done is not None:
-        ready = ready.where(F.col("seq") > done)
-    bound = ready.agg(F.max("seq")).first()[0]
+        rows = rows.where(F.col("seq") > done)
+    return (
+        rows.where(F.col("topic") == "posts").select("seq", "batch_no", "ts", "post_id", "user_id"),
+        rows.where(F.col("topic") == "comments").select(
+            "seq", "batch_no", "ts", "comment_id", "user_id", "parent_comment_id", "parent_post_id"
+        ),
+    )
+
+
+def _drain(spark: SparkSession, out_dir: str, upto: int, k: int) -> None:
+    """Process the pending rows up to arrival number ``upto``."""
+    posts, comments = (rows.where(F.col("seq") <= upto) for rows in _pending(spark, out_dir))
+    bound = posts.select("seq").unionByName(comments.select("seq")).agg(F.max("seq")).first()[0]
     if bound is None:
         return
-    posts = ready.where(F.col("topic") == "posts").select("seq", "batch_no", "ts", "post_id", "user_id")
-    comments = ready.where(F.col("topic") == "comments").select(
-        "seq", "batch_no", "ts", "comment_id", "user_id", "parent_comment_id", "parent_post_id"
-    )
     leaderboard_step(out_dir, posts, comments, k)
-    incremental.record_progress(spark, progress_path, bound)
+    incremental.record_progress(spark, f"{out_dir}/leaderboard_progress", bound)
 
 
 def _topic_rows(df: DataFrame, topic: str) -> DataFrame:
@@ -464,8 +493,24 @@ def _topic_rows(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def leaderboard_table(spark: SparkSession, out_dir: str, k: int = 3) -> DataFrame:
+    """The change log of the typed-table job: what is stored, and what the rows that still wait add to it for now."""
+    changes = read_or_empty(spark, f"{out_dir}/changes", CHANGES_SCHEMA)
+    if table_exists(spark, f"{out_dir}/pending"):
+        done = incremental.last_progress(spark, f"{out_dir}/leaderboard_progress")
+        changes = changes.where(F.col("seq") <= (-1 if done is None else done))
+        added = leaderboard_news(out_dir, *_pending(spark, out_dir), k)
+        if added and "changes" in added[1]:
+            changes = changes.unionByName(added[1]["changes"].select(*changes.columns))
+    return change_rows(changes)
+
+
 def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
-    """Streaming leaderboard over the typed posts and comments tables; returns the change log."""
+    """Streaming leaderboard over the typed posts and comments tables; returns the change log.
+
+    What lies beyond the arrival number that both topics have reached is shown in the
+    result but not stored: rows that still land in the slower topic may change it.
+    """
     prepare(spark)
     out = out_dir or scratch_path(spark, "leaderboard_job")
     p_schema = read_table(spark, data_dir, "posts").schema
@@ -474,9 +519,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, k: int = 3, out_dir:
         _topic_rows(file_stream(spark, table_glob(data_dir, "comments"), c_schema), "comments")
     )
     run_stream(source, leaderboard_batch(out, k), f"{out}/_checkpoint")
-    if table_exists(spark, f"{out}/pending"):
-        _drain(spark, out, None, k)
-    return change_rows(read_or_empty(spark, f"{out}/changes", CHANGES_SCHEMA))
+    return leaderboard_table(spark, out, k)
 
 
 def feed_leaderboard_batch(out_dir: str, k: int = 3) -> Callable[[DataFrame, int], None]:
