@@ -24,6 +24,8 @@ SCHEMAS = {
         [("seq", pa.int64()), ("batch_no", pa.int64()), ("ts", TIME)]
         + [(c, pa.int64()) for c in ("comment_id", "user_id", "parent_comment_id", "parent_post_id")]
     ),
+    "likes": pa.schema([("seq", pa.int64()), ("batch_no", pa.int64()), ("ts", TIME), ("user_id", pa.int64()), ("comment_id", pa.int64())]),
+    "friendships": pa.schema([("seq", pa.int64()), ("batch_no", pa.int64()), ("ts", TIME), ("user_id_1", pa.int64()), ("user_id_2", pa.int64())]),
     "feed_lines": pa.schema([("batch_no", pa.int64()), ("seq", pa.int64()), ("topic", pa.string()), ("value", pa.string())]),
 }
 
