@@ -26,6 +26,10 @@ from threadrank.functions.columns import (
     linear_score,
     micros,
 )
+from threadrank.operators.numbering import numbered
+
+#: Rows per block where a window over a whole ordered table is taken block by block.
+BLOCK_ROWS = 100_000
 
 
 def event_clock(elements: DataFrame) -> DataFrame:
@@ -220,21 +224,54 @@ def score_intervals(elements: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     )
 
 
-def clock_rewinds(elements: DataFrame, batches_per_bucket: int) -> DataFrame:
+def scores_at(elements: DataFrame, moments: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """``moments`` (``post_id, ts`` and any other columns) with the thread's ``score`` at that time.
+
+    An element adds its full value when it is written and loses a point at each of
+    its day marks, so a score is the running sum of these steps. They add up to zero
+    for every thread, which lets one running sum go through all threads in turn: it is
+    taken in blocks of equal size, and a viral thread is spread over many of them.
+    Elements later than a moment do not count; a thread without any scores 0.
+    """
+    wanted = moments.select("post_id").distinct()
+    drops = [F.struct(F.lit(d * DAY_MICROS).alias("after"), F.lit(-1).alias("step")) for d in range(1, horizon_days)]
+    left = INITIAL_SCORE - horizon_days + 1  # what an element is still worth on its last day
+    steps = F.array(
+        F.struct(F.lit(0).cast("bigint").alias("after"), F.lit(INITIAL_SCORE).alias("step")),
+        *drops,
+        F.struct(F.lit(horizon_days * DAY_MICROS).alias("after"), F.lit(-left).alias("step")),
+    )
+    marks = elements.join(wanted, "post_id", "left_semi").select("post_id", micros("ts").alias("t"), F.explode(steps).alias("s"))
+    points = marks.groupBy("post_id", (F.col("t") + F.col("s.after")).alias("at")).agg(F.sum("s.step").alias("step")).select(
+        "post_id", "at", "step", F.lit(None).cast(moments.schema).alias("moment")
+    ).unionByName(
+        moments.select("post_id", micros("ts").alias("at"), F.lit(0).cast("bigint").alias("step"), F.struct(*moments.columns).alias("moment"))
+    )
+    ranked = numbered(points, "post_id", "at", F.col("moment").isNotNull()).withColumn("block", F.expr(f"number div {BLOCK_ROWS}"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranked.groupBy("block").agg(F.sum("step").alias("sum")).select(  # one row per block
+        "block", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("carry")
+    )
+    running = Window.partitionBy("block").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranked.withColumn("within", F.sum("step").over(running))
+        .where(F.col("moment").isNotNull())
+        .join(carried, "block")
+        .select("moment.*", (F.col("within") + F.col("carry")).alias("score"))
+    )
+
+
+def clock_rewinds(elements: DataFrame) -> DataFrame:
     """Elements whose time is earlier than that of the element just before them by arrival.
 
-    Arrival order is split into ranges of ``batches_per_bucket`` micro-batches;
-    the previous element is found inside a range, and for a range's first
-    element, from the last element of the nearest earlier non-empty range (a
-    table of one row per range).
+    The arrival order is cut into blocks of equal size. The previous element is found
+    inside a block, and for a block's first element, as the last one of the block before.
     """
-    e = elements.select("seq", "ts", F.floor(F.col("batch_no") / F.lit(batches_per_bucket)).alias("bucket"))
-    w = Window.partitionBy("bucket").orderBy("seq")
-    last = e.groupBy("bucket").agg(F.max_by("ts", "seq").alias("last_ts"))
-    last = last.withColumn("carry", F.lag("last_ts").over(Window.orderBy("bucket")))
+    e = numbered(elements.select("seq", "ts"), "seq").withColumn("block", F.expr(f"number div {BLOCK_ROWS}"))
+    last = e.groupBy((F.col("block") + 1).alias("block")).agg(F.max_by("ts", "seq").alias("carry"))
     return (
-        e.withColumn("prev_ts", F.lag("ts").over(w))
-        .join(last.select("bucket", "carry"), "bucket")
+        e.withColumn("prev_ts", F.lag("ts").over(Window.partitionBy("block").orderBy("number")))
+        .join(last, "block", "left")
         .select("seq", "ts", F.coalesce("prev_ts", "carry").alias("prev_ts"))
         .where(F.col("ts") < F.col("prev_ts"))
     )

@@ -78,21 +78,3 @@ def elements(spark: SparkSession, data_dir: str, after=None) -> DataFrame:
     if after is not None:
         roots = roots.where(F.col("ts") > after)
     return thread_elements(posts(spark, data_dir, after), roots)
-
-
-def batches_per_bucket(
-    spark: SparkSession, data_dir: str, rows_per_bucket: int = 200_000, max_buckets: int = 20_000
-) -> int:
-    """A width of arrival ranges (in micro-batches) holding about ``rows_per_bucket`` elements.
-
-    Arrival-ordered windows are cut into such ranges so that no single task
-    sorts the whole feed; the width follows the data size, and there are at
-    most ``max_buckets`` ranges, so a table with one row per range stays small.
-    """
-    stats = elements(spark, data_dir).agg(
-        F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi"), F.count("*").alias("n")
-    ).first()
-    if stats is None or not stats["n"]:
-        return 1
-    span = stats["hi"] - stats["lo"] + 1
-    return max(1, int(span * rows_per_bucket // stats["n"]), -(-span // max_buckets))

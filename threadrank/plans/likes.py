@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadrank.functions.columns import age_days, linear_score
 from threadrank.operators import likes as ops
 from threadrank.operators.numbering import numbered
-from threadrank.operators.scoring import clock_micros, horizon_start
+from threadrank.operators.scoring import clock_micros, horizon_start, scores_at
 from threadrank.operators.threads import first_accepted
 from threadrank.plans import inputs
 from threadrank.plans.sql_common import with_threads
@@ -105,3 +105,23 @@ aged AS (SELECT comment_id, CAST(floor((epoch_us((SELECT arg_max(ts, seq) FROM l
 s AS (SELECT comment_id, count(*) AS n_likes, CAST(sum(10 - age) AS BIGINT) AS score FROM aged WHERE age < 10 GROUP BY comment_id)
 SELECT row_number() OVER (ORDER BY score DESC, comment_id) AS rank, comment_id, n_likes, score FROM s
 """
+
+
+def scores_at_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every like, how high the liked comment's thread stood when it was given."""
+    likes = _likes(spark, data_dir).where(F.col("ts").isNotNull()).select("seq", "ts", "comment_id")
+    roots = first_accepted(inputs.root_map(spark, data_dir)).select("comment_id", "post_id")
+    return scores_at(inputs.elements(spark, data_dir), likes.join(roots, "comment_id").select("seq", "ts", "comment_id", "post_id"))
+
+
+SCORES_AT_LIKES_SQL = with_threads(
+    """
+, l AS (SELECT DISTINCT seq, ts, comment_id FROM likes WHERE ts IS NOT NULL),
+cr AS (SELECT comment_id, arg_min(post_id, seq) AS post_id FROM roots GROUP BY comment_id)
+SELECT l.seq, l.ts, l.comment_id, cr.post_id,
+       CAST(coalesce(sum(10 - (epoch_us(l.ts) - epoch_us(e.ts)) // 86400000000), 0) AS BIGINT) AS score
+FROM l JOIN cr ON cr.comment_id = l.comment_id
+LEFT JOIN elements e ON e.post_id = cr.post_id AND e.ts <= l.ts AND epoch_us(l.ts) - epoch_us(e.ts) < 864000000000
+GROUP BY ALL
+"""
+)

@@ -200,7 +200,7 @@ SELECT post_id, t AS start_ts, next_t AS end_ts, CAST(score AS BIGINT) AS score
 
 def clock_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late accepted elements that move the event clock backwards."""
-    return ops.clock_rewinds(inputs.elements(spark, data_dir), inputs.batches_per_bucket(spark, data_dir))
+    return ops.clock_rewinds(inputs.elements(spark, data_dir))
 
 
 CLOCK_REWINDS_SQL = with_threads(

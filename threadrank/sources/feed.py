@@ -60,11 +60,12 @@ REJECT_REASONS = ("short line", "bad time", "bad id")
 
 
 def wire_lines(spark, path: str, topic: str, streaming: bool = True) -> DataFrame:
-    """Raw wire lines of one topic from text files (one event per line) as feed rows.
+    """Raw wire lines of one topic from text files (one event per line), with the place of each.
 
-    Text files carry no arrival numbers, so ``seq`` and ``batch_no`` are null.
-    Pass the rows straight to :func:`parse_lines` (routing drops copies by
-    ``seq``, so it needs arrival numbers), or number them in a landing step.
+    Text files carry no arrival numbers, so ``seq`` and ``batch_no`` are null. The
+    columns ``file_time``, ``file`` and ``block`` say where a line comes from; with
+    them :func:`threadrank.streaming.text_lines.number_lines` gives the lines their
+    numbers, which routing and landing need.
     """
     reader = spark.readStream if streaming else spark.read
     return reader.text(path).select(
@@ -72,6 +73,9 @@ def wire_lines(spark, path: str, topic: str, streaming: bool = True) -> DataFram
         F.lit(None).cast("bigint").alias("seq"),
         F.lit(topic).alias("topic"),
         F.col("value"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
 
 
