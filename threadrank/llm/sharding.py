@@ -1,7 +1,8 @@
 """Shard a corpus along a Hilbert curve over several metadata columns.
 
-Each column is cut at sampled quantiles into equally full ranges, which places a
-row in a cell of a grid. Rows are sorted by the cells' order on a Hilbert curve
+Each column is cut into ranges, numbers at quantiles so that ranges are equally full,
+and other values by their rank among the distinct ones, so that a few sources or
+languages get a range each. This places a row in a cell of a grid. Rows are sorted by the cells' order on a Hilbert curve
 and the sorted run is cut into shards. Neighbours on the curve are neighbours in
 every dimension, so each shard covers a small range of each column and a filter
 on any of them skips most files.
@@ -14,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from threadrank.llm.words import as_row, read_table, whole_text
 from threadrank.operators.numbering import numbered
@@ -50,24 +52,26 @@ def hilbert_index(cell: Sequence[int], bits: int) -> int:
     return index
 
 
-def _scale(column: Column, kind: str) -> Column:
-    """A number in the order of the column: strings by their first six bytes."""
-    if kind != "string":
-        return column.cast("double")
-    start = F.rpad(F.hex(F.substr(column.cast("binary"), F.lit(1), F.lit(6))), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _range_starts(docs: DataFrame, column: str, ranges: int) -> list:
+    """The first value of every range, where the distinct values of a column are cut into equal runs."""
+    values = docs.select(F.col(column).alias("value")).where("value IS NOT NULL").distinct()
+    ranked = numbered(values, "value", number="rank", total="total")
+    starts = ranked.groupBy(F.expr(f"rank * {ranges} div total")).agg(F.min("value")).collect()  # one row per range
+    return sorted(r[1] for r in starts)
 
 
 def curve_position(docs: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Column:
     """Hilbert position of a row over the named columns of ``docs``; nulls sort below all values."""
-    kinds = dict(docs.dtypes)
-    scaled = [_scale(F.col(c), kinds[c]) for c in dimensions]
+    numbers = [f.name for f in docs.schema if f.name in dimensions and isinstance(f.dataType, (NumericType, BooleanType))]
     steps = F.array(*[F.lit(i / 2**bits) for i in range(1, 2**bits)])
-    found = docs.select(*[F.percentile_approx(s, steps, F.lit(1_000)) for s in scaled]).first()
-    ranges = [
-        F.coalesce(reduce(lambda a, b: a + b, [(s > F.lit(x)).cast("int") for x in sorted(set(cuts or []))], F.lit(0)), F.lit(0))
-        for s, cuts in zip(scaled, found, strict=True)
-    ]
+    found = docs.agg(*[F.percentile_approx(F.col(c).cast("double"), steps, F.lit(1_000)).alias(c) for c in numbers]).first() if numbers else None
+
+    def above(column: str) -> list[Column]:
+        if column in numbers:
+            return [F.col(column).cast("double") > F.lit(x) for x in sorted(set(found[column] or []))]
+        return [F.col(column) >= F.lit(x) for x in _range_starts(docs, column, 2**bits - 1)]  # nulls lie below the first
+
+    ranges = [F.coalesce(reduce(lambda a, b: a + b, [x.cast("int") for x in above(c)], F.lit(0)), F.lit(0)) for c in dimensions]
     cell = reduce(lambda a, b: a * 2**bits + b, ranges)
     size, dims = 2**bits, len(dimensions)
     order = [hilbert_index([(i // size ** (dims - 1 - d)) % size for d in range(dims)], bits) for i in range(size**dims)]
