@@ -23,5 +23,5 @@ def test_dates_and_nulls(spark):
 
 
 def test_more_values_than_ranges(spark):
-    found = shards_of(spark, [f"{i:03}" for i in range(160)], "v string", 4)
-    assert all(len(s) == 1 for s in found) and [max(s) for s in found] == sorted(max(s) for s in found)
+    # 150 values fall into 15 ranges of ten, three to a shard.
+    assert shards_of(spark, [f"{i:03}" for i in range(150)], "v string", 5) == [{i // 30} for i in range(150)]
