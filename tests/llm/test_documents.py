@@ -141,6 +141,24 @@ def test_blocks_are_dealt_without_loss():
     assert np.ptp(dealt.sum(axis=1)) <= 2
 
 
+def test_every_block_is_dealt_once_over_many_branches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BRANCH_SHARDS", 4)
+    dealt = mixing.dealt_blocks(spark, [100, 0, 7, 1000], 37, seed=3).collect()
+    assert sorted((r.origin, r.block) for r in dealt) == [(i, b) for i, n in enumerate([100, 0, 7, 1000]) for b in range(n)]
+    held = Counter(r.shard for r in dealt)
+    assert set(held) == set(range(37)) and max(held.values()) - min(held.values()) <= 4
+    assert sorted(dealt) == sorted(mixing.dealt_blocks(spark, [100, 0, 7, 1000], 37, seed=3).collect())
+
+
+def test_documents_of_blocks_that_no_shard_was_dealt_are_left_out(documents, monkeypatch):
+    docs = documents([(i, "w " * 10, "a") for i in range(500)])
+    whole = mixing.dealt_blocks
+    monkeypatch.setattr(mixing, "dealt_blocks", lambda *a: whole(*a).where("shard < 5"))
+    plan = mixing.plan_mix(docs, shard_words=500).collect()
+    assert {p.shard for r in plan for p in r.places} == set(range(5))
+    assert 200 < sum(len(r.places) for r in plan) < 300 and len(plan) == 500
+
+
 def test_mix_comes_near_its_targets_and_repeats(documents):
     rows = [(i, "w " * (1 + i % 13), "abc"[i * i % 3 % 3] if i % 7 else None) for i in range(3_000)]
     docs = documents(rows)

@@ -8,17 +8,19 @@ the output shards by a splitting tree: at each node, the blocks of a range of
 shards are drawn without replacement into its two halves, source by source, by
 the multivariate hypergeometric distribution. Each shard thus gets the exact
 number of blocks a full shuffle of all blocks would give it, yet only block
-counts pass through the tree. Shards then read disjoint runs of blocks and
+counts pass through the tree. The driver splits the top of the tree, tasks split
+the branches. A document goes where the block it starts in was dealt, and shards
 shuffle their rows locally.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 SHARD_WORDS = 4_000_000
 BLOCKS_PER_SHARD = 64
+#: The driver splits the tree down to branches of this many shards.
+BRANCH_SHARDS = 1_024
+#: The random order of a source is cut into two to the power of this many stripes, each summed up on its own.
+STRIPE_BITS = 12
 #: A source is full when it lacks no more than this share of its target.
 NEAR = 0.001
 #: Documents are repeated before all others are used only where more than this share is missing and no other fits.
@@ -75,19 +81,55 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
     return targets
 
 
-def deal_blocks(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Blocks per shard and source, ``(shards, sources)``: columns add up to ``quotas``."""
-    if shards == 1:
-        return quotas[None, :]
-    left = shards // 2
-    drawn = int(round(quotas.sum() * left / shards))
+def _draw(quotas: np.ndarray, drawn: int, rng: np.random.Generator) -> np.ndarray:
+    """Blocks per source among ``drawn`` blocks, drawn without replacement from ``quotas``."""
     half = np.zeros_like(quotas)
     rest = int(quotas.sum())
     for i, n in enumerate(quotas):  # one source at a time: the hypergeometric law given what is left to draw
         rest -= int(n)
         half[i] = rng.hypergeometric(int(n), rest, drawn) if drawn and n else 0
         drawn -= int(half[i])
-    return np.concatenate([deal_blocks(half, left, rng), deal_blocks(quotas - half, shards - left, rng)])
+    return half
+
+
+def split_tree(quotas: np.ndarray, shards: int, rng: np.random.Generator, most: int = 1) -> list[tuple[int, np.ndarray]]:
+    """The branches of up to ``most`` shards in order: how many shards each has, and its blocks per source."""
+    if shards <= most:
+        return [(shards, quotas)]
+    left = shards // 2
+    half = _draw(quotas, int(round(quotas.sum() * left / shards)), rng)
+    return split_tree(half, left, rng, most) + split_tree(quotas - half, shards - left, rng, most)
+
+
+def deal_blocks(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
+    """Blocks per shard and source, ``(shards, sources)``: columns add up to ``quotas``."""
+    return np.stack([dealt for _, dealt in split_tree(quotas, shards, rng)])
+
+
+def dealt_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int) -> DataFrame:
+    """The shard of every block: ``origin, block, shard``, where ``origin`` is the source's place in ``quotas``.
+
+    Only the branches, one row per ``BRANCH_SHARDS`` shards, pass through the
+    driver. Each is split further with random numbers of its own, so a task that
+    runs again deals the same blocks.
+    """
+    branches, shard, first = [], 0, np.zeros(len(quotas), dtype=np.int64)
+    for n, blocks in split_tree(np.array(quotas, dtype=np.int64), shards, np.random.default_rng(seed), BRANCH_SHARDS):
+        branches.append((shard, n, blocks.tolist(), first.tolist()))
+        shard, first = shard + n, first + blocks
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, n, blocks, first in batch.itertuples(index=False):
+                dealt = deal_blocks(np.array(blocks), n, np.random.default_rng([seed, shard]))
+                begins = first + dealt.cumsum(axis=0) - dealt
+                shard_no, origin = np.indices(dealt.shape)
+                runs = {"origin": origin, "shard": shard + shard_no, "begin": begins, "blocks": dealt}
+                yield pd.DataFrame({name: values.ravel() for name, values in runs.items()})
+
+    table = spark.createDataFrame(branches, "shard int, shards int, blocks array<long>, first array<long>")
+    runs = table.mapInPandas(deal, "origin int, shard int, begin long, blocks long").where("blocks > 0")
+    return runs.select("origin", F.explode(F.sequence("begin", F.col("begin") + F.col("blocks") - 1)).alias("block"), "shard")
 
 
 def _from(place: Column) -> Column:
@@ -125,12 +167,13 @@ def _first_too_many(sized: DataFrame, open_: list[_Filling]) -> dict[str | None,
     return stops
 
 
-def _closest(sized: DataFrame, lacking: list[_Filling]) -> dict[str | None, tuple[int, int]]:
-    """Per source, the place of the document not yet taken in this turn whose size comes closest to the gap."""
+def _closest(sized: DataFrame, lacking: list[_Filling]) -> dict[str | None, tuple[int, int, int]]:
+    """Per source, place and size of the document not yet taken in this turn whose size comes closest to the gap."""
     table = sized.sparkSession.createDataFrame([(f.name, f.gap, f.turn, f.walks) for f in lacking], f"name string, gap double, turn int, {WALKS}")
     misfit = F.abs(F.col("size") - F.col("gap"))
     free = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).where((misfit < F.col("gap")) & ~_taken_in(F.col("turn")))
-    return {r.source: (r.best.draw, r.best.number) for r in free.groupBy("source").agg(F.min(F.struct(misfit, "draw", "number")).alias("best")).collect()}
+    best = free.groupBy("source").agg(F.min(F.struct(misfit, "draw", "number", "size")).alias("best"))
+    return {r.source: (r.best.draw, r.best.number, r.best.size) for r in best.collect()}
 
 
 def _taken_in(turn: Column) -> Column:
@@ -164,7 +207,8 @@ def _fill(sized: DataFrame, fillings: list[_Filling]) -> None:
     last = _closest(sized, lacking) if lacking else {}
     for f in lacking:
         if f.name in last:
-            draw, number = last[f.name]
+            draw, number, size = last[f.name]
+            f.gap -= size
             f.walks.append((f.turn, 0, math.inf, (draw, number), (draw, number + 1)))
 
 
@@ -176,8 +220,8 @@ def _measured(docs: DataFrame, id_col: str, text: str, source: str, seed: int, *
     """
     draw = F.xxhash64(F.lit(seed), F.col(id_col), whole_text(F.col(text)))
     sized = docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), draw.alias("draw"), *carried)
-    # Stripes, 256 a source, are runs of the order: running sums are taken in each and joined up.
-    return cut(sized.withColumns({"stripe": F.shiftright("draw", 56), "number": F.monotonically_increasing_id()}), "mix-sizes")
+    # Stripes are runs of the order: running sums are taken in each and joined up.
+    return cut(sized.withColumns({"stripe": F.shiftright("draw", 64 - STRIPE_BITS), "number": F.monotonically_increasing_id()}), "mix-sizes")
 
 
 def plan_mix(
@@ -214,17 +258,15 @@ def _planned(sized: DataFrame, weights: Sequence[float], shard_words: int, seed:
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
     shards = -(-sum(sizes) // shard_words) or 1
     block = max(1, sum(sizes) // (shards * BLOCKS_PER_SHARD))
-    quotas = np.array([-(-int(t) // block) for t in targets], dtype=np.int64)
-    dealt = deal_blocks(quotas, shards, np.random.default_rng(seed))
-    ends = dealt.cumsum(axis=0).T.tolist()  # per source: the block number at which each shard's run ends
     fillings = []
     for r, size, target in zip(names, sizes, targets, strict=True):
         turns = min(MOST_REPEATS, int(target // size)) if size else MOST_REPEATS
         fillings.append(_Filling(r[0], target, target - turns * size, turns, [(k, 0, math.inf, None, None) for k in range(turns)]))
     _fill(sized, fillings)
+    quotas = [round(f.target - f.gap) // block + 1 for f in fillings]  # the last block also holds documents without words at the end
     table = spark.createDataFrame(
-        [(f.name, s, f.target, e, f.walks) for f, s, e in zip(fillings, sizes, ends, strict=True)],
-        f"name string, source_size long, target double, ends array<long>, {WALKS}",
+        [(f.name, i, s, f.target, f.walks) for i, (f, s) in enumerate(zip(fillings, sizes, strict=True))],
+        f"name string, origin int, source_size long, target double, {WALKS}",
     )
     turns = range(MOST_REPEATS)
     placed = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).withColumns({f"in{k}": _taken_in(F.lit(k)) for k in turns}).drop("walks", "name")
@@ -241,17 +283,13 @@ def _planned(sized: DataFrame, weights: Sequence[float], shard_words: int, seed:
         F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")) & (F.col("stripe") == F.col("p"))
     )
     taken = F.filter(F.array(*[F.when(F.col(f"in{k}"), F.col(f"at{k}") + F.col(f"start{k}")) for k in turns]), lambda at: at.isNotNull())
-    placed = placed.select("number", "id", "source", "size", "source_size", "target", "ends", "draw", taken.alias("taken"))
-    steps = F.lit([1 << i for i in reversed(range(shards.bit_length()))])
-
-    def shard_of(at: Column) -> Column:
-        """How many shards' runs end at or before the block: a binary search."""
-        number = F.floor(at / F.lit(block))
-        passed = F.aggregate(steps, F.lit(0), lambda p, s: F.when(F.get("ends", p + s - 1) <= number, p + s).otherwise(p))
-        return F.least(passed, F.lit(shards - 1))
-
-    places = F.transform("taken", lambda at: F.struct(shard_of(at).alias("shard"), F.xxhash64(F.lit(seed), at, "draw").alias("slot")))
-    return placed.select("number", "id", "source", "size", "source_size", "target", places.alias("places"))
+    row = ["number", "id", "source", "size", "source_size", "target"]
+    starts_at = placed.select(*row, "origin", "draw", F.explode_outer(taken).alias("at"))
+    # A row that is not taken gets a block of its own that nobody was dealt, so that such rows do not meet in one task.
+    drawn = starts_at.withColumn("block", F.coalesce(F.floor(F.col("at") / F.lit(block)), -1 - F.shiftrightunsigned("draw", 1)))
+    drawn = drawn.join(dealt_blocks(spark, quotas, shards, seed), ["origin", "block"], "left")
+    place = F.when(F.col("shard").isNotNull(), F.struct("shard", F.xxhash64(F.lit(seed), "at", "draw").alias("slot")))
+    return drawn.groupBy(*row).agg(F.array_sort(F.collect_list(place)).alias("places"))
 
 
 def mix(
@@ -275,6 +313,7 @@ def mix(
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document contributes to a corpus mixed by source weight."""
+    """What each document contributes to a corpus mixed by source weight, and the shards that hold it."""
     plan = plan_mix(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.size("places") * F.col("size")).cast("long").alias("taken"))
+    taken = (F.size("places") * F.col("size")).cast("long").alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, F.col("places.shard").alias("shards"))
