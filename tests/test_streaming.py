@@ -50,11 +50,11 @@ def test_comment_state_stream_equals_batch_across_restart(spark, tables_root):
     comments = read_table(spark, data_dir, "comments")
     work = tempfile.mkdtemp(prefix="run-")
     files = _land(comments, work, 3)
-    stream_dir, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    stream_dir, out = f"{work}/in", f"{work}/out"
     _publish(files[:2], stream_dir)
-    _run(spark, stream_dir, comments.schema, jobs.comment_state_batch(out, preview_rows=5), ckpt)
+    jobs.run_comment_state(spark, stream_dir, comments.schema, out, preview_rows=5)
     _publish(files[2:], stream_dir)
-    _run(spark, stream_dir, comments.schema, jobs.comment_state_batch(out, preview_rows=5), ckpt)
+    jobs.run_comment_state(spark, stream_dir, comments.schema, out, preview_rows=5)
     direct = jobs.direct_comment_table(spark, out)
     got = direct.unionByName(jobs.reply_post_table(spark, out).join(direct.select("comment_id"), "comment_id", "left_anti"))
     want = state_ops.comment_post_map(all_comment_deliveries(comments))

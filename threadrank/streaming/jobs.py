@@ -32,8 +32,9 @@ from threadrank.plans.sql_common import THREAD_CTES
 from threadrank.session import cut, prepare, scratch_path
 from threadrank.sources import feed as feed_src
 from threadrank.sources import snapshots as snap_src
-from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, in_range_of, read_table
+from threadrank.sources.tables import all_comment_deliveries, clean_posts, deliveries, read_table
 from threadrank.streaming import incremental
+from threadrank.streaming.replies import posts_of_parents, reply_post_table, store_pairs
 from threadrank.streaming.sinks import BATCHES_PER_PART, append_new, append_versions, latest_versions, part_of, read_or_empty, table_exists
 
 # ---------------------------------------------------------------------------
@@ -218,10 +219,8 @@ def comment_state_batch(out_dir: str, preview_rows: int = 50) -> Callable[[DataF
     range). The latest batch of every key touched lies in the touched ranges,
     so the new state of those keys is computed from the touched partitions
     alone and stored as a new version; the state tables are the newest version
-    per key. Reply mappings are recomputed for the replies in the touched
-    ranges (only those can see the new direct rows), by an as-of join against
-    the direct rows of the parents they name. The preview shows up to
-    ``preview_rows`` entries per state table, of those that this micro-batch set.
+    per key. The preview shows up to ``preview_rows`` entries per state table, of
+    those that this micro-batch set.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -250,18 +249,10 @@ def comment_state_batch(out_dir: str, preview_rows: int = 50) -> Callable[[DataF
             direct_versions.withColumn("part", part_of()), f"{out_dir}/direct_versions", ("comment_id", "batch_no"), epoch
         )
 
-        replies = recent.where(F.col("parent_comment_id").isNotNull())
-        parent_ids = replies.select(F.col("parent_comment_id").alias("comment_id")).distinct()
-        direct_log = in_range_of(state_ops.direct_rows(log), "comment_id", parent_ids).join(parent_ids, "comment_id", "left_semi")
-        mapped = state_ops.reply_mappings(replies.unionByName(direct_log)).join(
-            replies.select("seq"), "seq", "left_semi"
-        )
-        append_versions(mapped.withColumn("part", part_of()), f"{out_dir}/reply_mappings", ("seq",), epoch)
         if preview_rows:
             changed = {
                 "comment_parents_state": parents,
                 "direct_comment_state": direct_versions.select("comment_id", "post_id"),
-                "reply_post_map": state_ops.upsert(mapped, "comment_id", F.col("post_id"), "post_id"),
             }
             shown = [
                 state_ops.preview(table, "comment_id", preview_rows).select(
@@ -295,12 +286,15 @@ def direct_comment_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return v.groupBy("comment_id").agg(F.max_by("post_id", "batch_no").alias("post_id"))
 
 
-def reply_post_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The depth-two reply state: upsert over the stored reply mappings."""
-    if not table_exists(spark, f"{out_dir}/reply_mappings"):
-        return spark.createDataFrame([], "comment_id bigint, post_id bigint")
-    m = latest_versions(spark.read.parquet(f"{out_dir}/reply_mappings"), ("seq",))
-    return state_ops.upsert(m, "comment_id", F.col("post_id"), "post_id")
+def run_comment_state(spark: SparkSession, path: str, schema, out_dir: str, preview_rows: int = 50) -> None:
+    """Bring the comment state tables under ``out_dir`` up to what has landed at ``path``.
+
+    Two queries, each with its own checkpoint: one keeps what every comment names,
+    the other finds the posts behind replies.
+    """
+    run_stream(file_stream(spark, path, schema), comment_state_batch(out_dir, preview_rows), f"{out_dir}/_checkpoint")
+    pairs = posts_of_parents(file_stream(spark, path, schema), file_stream(spark, path, schema))
+    run_stream(pairs, store_pairs(out_dir, preview_rows), f"{out_dir}/_reply_checkpoint")
 
 
 def stream_comment_post_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -308,7 +302,7 @@ def stream_comment_post_map(spark: SparkSession, data_dir: str, out_dir: str | N
     prepare(spark)
     out = out_dir or scratch_path(spark, "comment_state_job")
     schema = read_table(spark, data_dir, "comments").schema
-    run_stream(file_stream(spark, table_glob(data_dir, "comments"), schema), comment_state_batch(out), f"{out}/_checkpoint")
+    run_comment_state(spark, table_glob(data_dir, "comments"), schema, out)
     direct = direct_comment_table(spark, out)
     replies = reply_post_table(spark, out).join(direct.select("comment_id"), "comment_id", "left_anti")
     return direct.unionByName(replies)
