@@ -9,10 +9,15 @@ constants state the same results in DuckDB SQL for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadrank.operators import scoring
+from threadrank.plans import inputs
+from threadrank.plans.sql_common import with_threads
 from threadrank.session import prepare, scratch_path, write_table
 from threadrank.sources import feed, snapshots
 from threadrank.sources.tables import read_table
+from threadrank.streaming.sinks import append_new, part_of, read_or_empty
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +38,17 @@ def route_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_topic(spark: SparkSession, data_dir: str, topic: str, out_dir: str | None = None) -> DataFrame:
     """Parse one topic of the feed, append it to ``<out_dir>/<topic>`` and quarantine its rejects.
 
-    Returns the typed table as written.
+    Lines that have landed there before are left out. Returns the typed table as written.
     """
     out_dir = out_dir or scratch_path(spark, "landed_feed")
-    parsed = feed.parse_lines(feed.route(_feed(spark, data_dir))).where(f"topic = '{topic}'")
-    parsed = parsed.cache()
+    parsed = feed.parse_lines(feed.route(_feed(spark, data_dir).where(F.col("topic") == topic))).cache()
+    typed = feed.typed(parsed, topic)
     try:
-        feed.rejects(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
-        feed.typed(parsed, topic).write.mode("append").parquet(f"{out_dir}/{topic}")
+        append_new(feed.rejects(parsed).withColumn("part", part_of()), f"{out_dir}/quarantine")
+        append_new(typed.withColumn("part", part_of()), f"{out_dir}/{topic}")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out_dir}/{topic}")
+    return read_or_empty(spark, f"{out_dir}/{topic}", typed.schema).select(typed.columns)
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +207,42 @@ FROM (SELECT DISTINCT batch_no FROM s) b LEFT JOIN sc ON sc.batch_no = b.batch_n
 GROUP BY b.batch_no
 """
 )
+
+
+def assemble_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One snapshot message per thread with an element under ten days old: ``post_id, as_of, n_elements, value``.
+
+    The messages are written as ``<out_dir>/snapshots.parquet``, so every snapshot
+    job runs on ``out_dir``. They share the arrival batch of the last element, whose
+    time is ``as_of``.
+    """
+    elements = inputs.elements(spark, data_dir)
+    batch_no = elements.agg(F.max_by("batch_no", "seq")).first()[0]
+    clock = scoring.clock_micros(elements)
+    live = scoring.active_elements(elements, clock).select("post_id").distinct()
+    messages = snapshots.assemble(
+        inputs.posts(spark, data_dir), inputs.comments(spark, data_dir), inputs.root_map(spark, data_dir), live,
+        F.timestamp_micros(F.lit(clock).cast("bigint")),
+    ).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+    written = write_table(messages, f"{out_dir or scratch_path(spark, 'assembled')}/snapshots.parquet")
+    return written.select("post_id", "as_of", "n_elements", "value")
+
+
+ASSEMBLE_SNAPSHOTS_SQL = with_threads(r"""
+, clock AS (SELECT ts AS now FROM elements ORDER BY seq DESC LIMIT 1),
+live AS (SELECT DISTINCT post_id FROM elements, clock WHERE ts > now - INTERVAL 240 HOUR),
+texts AS (SELECT DISTINCT seq, 'post' AS kind, content, user_name FROM posts
+          UNION SELECT DISTINCT seq, 'comment', content, user_name FROM comments),
+clean AS (SELECT seq, kind, coalesce(regexp_replace(content, '[|>\r\n]', ' ', 'g'), '') AS content,
+                 coalesce(regexp_replace(user_name, '[|>\r\n]', ' ', 'g'), '') AS user_name FROM texts),
+line AS (SELECT p.seq, p.post_id, concat(strftime(p.ts, '%Y-%m-%dT%H:%M:%S.%g+0000'), '|', p.post_id, '|', p.user_id, '|',
+                                         t.content, '|', t.user_name) AS text
+         FROM p JOIN clean t ON t.seq = p.seq AND t.kind = 'post'
+         UNION ALL
+         SELECT r.seq, r.post_id, concat(strftime(c.ts, '%Y-%m-%dT%H:%M:%S.%g+0000'), '|', c.comment_id, '|', c.user_id, '|',
+                                         t.content, '|', t.user_name, '|', c.pc, '|', c.pp)
+         FROM roots r JOIN c ON c.seq = r.seq JOIN clean t ON t.seq = r.seq AND t.kind = 'comment')
+SELECT post_id, now AS as_of, count(*) AS n_elements,
+       concat(strftime(now, '%Y-%m-%dT%H:%M:%S.%g+0000'), '>>', string_agg(text, '>>' ORDER BY seq)) AS value
+FROM line JOIN live USING (post_id), clock GROUP BY post_id, now
+""")

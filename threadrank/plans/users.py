@@ -1,12 +1,15 @@
-"""Profiles of users over all topics."""
+"""Per user: a profile over all topics, and the threads their friends are active in."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadrank.operators import scoring
+from threadrank.plans import inputs
+from threadrank.plans.sql_common import with_threads
 from threadrank.session import prepare
 from threadrank.sources.tables import read_table
 
@@ -58,3 +61,38 @@ SELECT u.user_id,
        (SELECT arg_max(user_name, seq) FROM named x WHERE x.user_id = u.user_id AND user_name IS NOT NULL) AS user_name
 FROM u WHERE u.user_id IS NOT NULL
 """
+
+
+def friend_feeds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per user, the ``k`` threads in which their friends have scored most lately: ``user_id, rank, post_id, score``.
+
+    A friend's element counts as in the thread scores at the final clock. Elements
+    are summed up per author and thread before friends are looked up, so a busy
+    author brings one row per thread to each friend.
+    """
+    clock = scoring.clock_micros(inputs.elements(spark, data_dir))
+    since = scoring.horizon_start(clock or 0)
+    written = inputs.posts(spark, data_dir, after=since).select("seq", "ts", "post_id", "user_id").unionByName(
+        inputs.root_map(spark, data_dir).where(F.col("ts") > since).select("seq", "ts", "post_id", "user_id")
+    )
+    authors = written.select("seq", F.col("user_id").alias("friend")).where("friend is not null")
+    points = scoring.element_ages(written, clock).join(authors, "seq").groupBy("friend", "post_id").agg(F.sum("score").alias("points"))
+    pairs = read_table(spark, data_dir, "friendships").select("user_id_1", "user_id_2").where("user_id_1 != user_id_2")
+    friends = pairs.toDF("user_id", "friend").unionByName(pairs.toDF("friend", "user_id")).distinct()
+    scores = friends.join(points, "friend").groupBy("user_id", "post_id").agg(F.sum("points").alias("score"))
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "post_id")
+    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("user_id", F.col("rank").cast("bigint").alias("rank"), "post_id", F.col("score").cast("bigint").alias("score"))
+
+
+FRIEND_FEEDS_SQL = with_threads("""
+, clock AS (SELECT ts AS now FROM elements ORDER BY seq DESC LIMIT 1),
+wrote AS (SELECT seq, ts, post_id, user_id FROM p UNION ALL SELECT seq, ts, post_id, user_id FROM roots),
+friend AS (SELECT user_id_1 AS a, user_id_2 AS b FROM friendships UNION SELECT user_id_2, user_id_1 FROM friendships),
+feed AS (SELECT f.a AS user_id, w.post_id,
+                CAST(sum(10 - floor((epoch_us(now) - epoch_us(w.ts)) / 86400000000)) AS BIGINT) AS score
+         FROM wrote w, clock, friend f
+         WHERE f.b = w.user_id AND f.a <> f.b AND w.ts > now - INTERVAL 240 HOUR GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, post_id) AS rank, post_id, score
+FROM feed QUALIFY rank <= 3
+""")

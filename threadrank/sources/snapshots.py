@@ -1,4 +1,4 @@
-"""Thread snapshot messages: parsing, unnesting and scoring relative to ``as_of``.
+"""Thread snapshot messages: assembling, parsing, unnesting and scoring relative to ``as_of``.
 
 A message is ``as_of>>post line>>comment line>>...`` with the elements in the
 wire layouts of the feed. Trailing carriage returns and newlines are removed.
@@ -9,7 +9,7 @@ element) must be an integer. Any failure rejects the whole message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadrank.functions.columns import (
@@ -25,6 +25,37 @@ from threadrank.functions.columns import (
 from threadrank.sources.tables import deliveries
 
 
+def _wire_time(time: Column) -> Column:
+    """A time as in the feed, with three fraction digits, or six where three would lose some."""
+    text = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.concat(F.regexp_replace(text, "000$", ""), F.lit("+0000"))
+
+
+def _line(*fields: str) -> Column:
+    """An element's wire line. Null fields are empty; in texts, separators and line ends become spaces."""
+    texts = {"content", "user_name"}
+    values = [F.translate(f, "|>\r\n", "    ") if f in texts else _wire_time(F.col(f)) if f == "ts" else F.col(f).cast("string") for f in fields]
+    return F.concat_ws("|", *[F.coalesce(v, F.lit("")) for v in values])
+
+
+def assemble(posts: DataFrame, comments: DataFrame, roots: DataFrame, live: DataFrame, as_of: Column) -> DataFrame:
+    """One message per thread in ``live`` (``post_id``), all its elements by arrival.
+
+    ``roots`` gives the thread of every accepted comment delivery. Columns: seq (that
+    of the thread's last element), post_id, as_of, n_elements, value. A message holds
+    its whole thread, so the largest thread sets the memory that a task needs.
+    """
+    post_lines = posts.select("seq", "post_id", _line("ts", "post_id", "user_id", "content", "user_name").alias("line"))
+    line = _line("ts", "comment_id", "user_id", "content", "user_name", "parent_comment_id", "parent_post_id")
+    wanted = roots.join(live, "post_id", "left_semi").select("seq", "post_id")
+    comment_lines = comments.select("seq", line.alias("line")).join(wanted, "seq")
+    lines = post_lines.join(live, "post_id", "left_semi").unionByName(comment_lines)
+    by_arrival = F.array_sort(F.collect_list(F.struct("seq", "line")))
+    threads = lines.groupBy("post_id").agg(F.max("seq").alias("seq"), by_arrival.alias("lines"))
+    message = F.concat_ws(SNAPSHOT_SEP, _wire_time(as_of), F.col("lines.line"))
+    return threads.select("seq", "post_id", as_of.alias("as_of"), F.size("lines").cast("bigint").alias("n_elements"), message.alias("value"))
+
+
 def parse_messages(snapshots: DataFrame) -> DataFrame:
     """Distinct messages with ``as_of``, ``post_id``, ``elements`` and ``ok``."""
     parts = F.split(strip_trailing_line_ends("value"), SNAPSHOT_SEP, -1)
