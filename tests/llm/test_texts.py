@@ -89,6 +89,17 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     assert warc.write_archives(table.where("false"), f"{tmp_path}/none").count() == 0
 
 
+def test_revisits_name_text_ids_as_they_are(spark, tmp_path):
+    table = spark.createDataFrame([("a b/\u00fc%20", "u", "same"), ("b", "u", "same")], "page_id string, url string, html string")
+    index = warc.write_archives(table, f"{tmp_path}/archives")
+    assert {(r.record_id, r.refers_to) for r in warc.read_archives(index, f"{tmp_path}/archives").collect()} == {("a b/\u00fc%20", None), ("b", "a b/\u00fc%20")}
+
+
+def test_archive_folders_keep_their_address_but_for_amazon_s3():
+    assert warc.store_address("s3a://bucket/pages") == "s3://bucket/pages"
+    assert [warc.store_address(f) for f in ("/pages", "hdfs://host/pages")] == ["/pages", "hdfs://host/pages"]
+
+
 def test_bundles_are_ordinary_zstandard_files(tmp_path):
     import zstandard
 

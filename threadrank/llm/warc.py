@@ -18,7 +18,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
@@ -121,9 +121,15 @@ class BundleReader:
         return self.frame[offset : offset + length]
 
 
+def store_address(folder: str) -> str:
+    """The address by which pyarrow knows a folder: Spark's names for Amazon S3 all mean ``s3``."""
+    scheme, mark, rest = folder.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else folder
+
+
 def _write(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(folder)
+        store, path = FileSystem.from_uri(store_address(folder))
         store.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"  # a task that runs again writes a file of its own
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -146,7 +152,8 @@ def write_archives(
 ) -> DataFrame:
     """Write all pages into bundles under ``folder`` and return the index of their records.
 
-    ``folder`` must be on storage that all executors share. The index has one row
+    ``folder`` must be on storage that all executors share: a mounted folder, or
+    HDFS, S3, Google or Azure (``abfss``) storage. The index has one row
     per page: ``record_id, bundle, frame, offset, length``. Payloads are the pages'
     UTF-8 text, empty for null. Pages with equal payloads of at least
     ``least_revisit_bytes`` refer to the one with the smallest id; rows that share
@@ -164,7 +171,7 @@ def write_archives(
 
 def _read(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(folder)
+        store, path = FileSystem.from_uri(store_address(folder))
         name, bundle = None, None
         for batch in batches:
             rows = []
@@ -175,7 +182,7 @@ def _read(folder: str):
                 digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                 if fields["WARC-Type"] == "response" and payload_digest(payload) != digest:
                     raise ValueError(f"{file}: the payload of record {record_id} does not match its digest")
-                refers_to = fields.get("WARC-Refers-To", "<urn:page:>")[len("<urn:page:") : -1]
+                refers_to = unquote(fields.get("WARC-Refers-To", "<urn:page:>")[len("<urn:page:") : -1])
                 rows.append((record_id, int(http["Content-Length"]), digest, fields["WARC-Type"], refers_to or None, payload))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
