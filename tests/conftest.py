@@ -39,3 +39,11 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_root():
     return data_root()
+
+
+@pytest.fixture(autouse=True)
+def one_file_per_micro_batch(monkeypatch):
+    """Tests land small files; each is to be a micro-batch of its own."""
+    from threadrank.streaming import jobs
+
+    monkeypatch.setattr(jobs, "MICRO_BATCH_BYTES", 1)

@@ -16,6 +16,7 @@ from threadrank.operators.threads import thread_elements
 from threadrank.sources import snapshots
 from threadrank.sources.tables import all_comment_deliveries, clean_posts, read_table
 from threadrank.streaming import jobs
+from threadrank.streaming.jobs import MICRO_BATCH_BYTES
 from threadrank.streaming.sinks import append_new, part_of
 
 
@@ -45,6 +46,17 @@ def _run(spark, stream_dir, schema, process, checkpoint):
     jobs.run_stream(jobs.file_stream(spark, stream_dir, schema), process, checkpoint)
 
 
+def test_small_files_share_a_micro_batch(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = spark.createDataFrame([(i, i) for i in range(6)], "seq bigint, batch_no bigint")
+    _publish(_land(rows, work, 6), f"{work}/in")
+    for size, want in ((1, [1] * 6), (MICRO_BATCH_BYTES, [6])):
+        monkeypatch.setattr(jobs, "MICRO_BATCH_BYTES", size)
+        taken = []
+        _run(spark, f"{work}/in", rows.schema, lambda batch, epoch, taken=taken: taken.append(batch.count()), f"{work}/ckpt-{size}")
+        assert taken == want
+
+
 def test_comment_state_stream_equals_batch_across_restart(spark, tables_root):
     data_dir = os.path.join(tables_root, "sf0.001")
     comments = read_table(spark, data_dir, "comments")
