@@ -137,27 +137,24 @@ def revived_posts(
 def daily_post_scores(elements: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Thread scores at the end of every UTC day of the feed, in event time.
 
-    Each element is expanded to the at most ``horizon_days + 1`` days it can
-    count in, then summed per (day, thread) with map-side partial sums, so a
-    hot thread never gathers in one place.
+    What an element is worth at the end of a day follows from its own day, and from
+    whether it was written exactly at midnight. Elements are counted by these first.
+    The counts, a few for each thread and day, are then expanded to the days they can
+    count in and summed where they lie, without another shuffle.
     """
-    days = elements.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
-    bounds = days.first()
-    if bounds is None or bounds["lo"] is None:
+    day, midnight = F.to_date("ts"), F.col("ts") == F.date_trunc("day", "ts")
+    lo, hi = elements.agg(F.min(day), F.max(day)).first()
+    if lo is None:
         return elements.sparkSession.createDataFrame([], "day date, post_id bigint, score bigint")
-    lo, hi = bounds["lo"], bounds["hi"]
-    first_day = F.to_date("ts")
-    expanded = elements.select(
-        "post_id",
-        "ts",
-        F.explode(F.sequence(first_day, F.date_add(first_day, horizon_days))).alias("day"),
-    ).where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-    clock = F.to_timestamp(F.date_add("day", 1))
-    age = age_days(clock, "ts")
+    counts = elements.groupBy("post_id", day.alias("first"), midnight.cast("int").alias("midnight")).agg(F.count("*").alias("n"))
+    age = F.col("later") + F.col("midnight")
     return (
-        expanded.where(age < horizon_days)
+        counts.repartition("post_id")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .withColumn("day", F.date_add("first", F.col("later")))
+        .where((F.col("day") <= F.lit(hi)) & (age < horizon_days))
         .groupBy("day", "post_id")
-        .agg(F.sum(linear_score(age)).cast("bigint").alias("score"))
+        .agg(F.sum(F.col("n") * linear_score(age)).cast("bigint").alias("score"))
     )
 
 
