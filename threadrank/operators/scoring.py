@@ -27,6 +27,7 @@ from threadrank.functions.columns import (
     micros,
 )
 from threadrank.operators.numbering import numbered
+from threadrank.session import cut
 
 #: Rows per block where a window over a whole ordered table is taken block by block.
 BLOCK_ROWS = 100_000
@@ -172,52 +173,44 @@ def score_intervals(elements: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     """Maximal intervals ``[start_ts, end_ts)`` of constant positive score per thread.
 
     A thread's score changes only at an element's arrival (+10) and at each of
-    the next ``horizon_days`` day marks (-1 each). The changes are summed per
-    instant, then turned into a running score. So that a hot thread is not one
-    window partition, the running sums are taken per (thread, day) and offset
-    by the sum of the thread's earlier days, a table of at most one row per
-    thread and day.
+    the next ``horizon_days`` day marks (-1 each). So that a hot thread is not one
+    window partition, scores run per (thread, day). They start from what the elements
+    of earlier days are worth as the day begins, which follows from the number of
+    elements per thread and day. Only a day's last interval ends in a later day.
     """
-    steps = F.sequence(F.lit(0), F.lit(horizon_days))
-    deltas = (
-        elements.select("post_id", micros("ts").alias("t0"), F.explode(steps).alias("j"))
-        .select(
-            "post_id",
-            (F.col("t0") + F.col("j") * F.lit(DAY_MICROS)).alias("t"),
-            F.when(F.col("j") == 0, F.lit(INITIAL_SCORE)).otherwise(F.lit(-1)).alias("delta"),
-        )
-        .groupBy("post_id", "t")
-        .agg(F.sum("delta").cast("bigint").alias("delta"))
-        .withColumn("day", floor_div(F.col("t"), DAY_MICROS))
+    left = INITIAL_SCORE - horizon_days + 1  # what an element is still worth on its last day
+    dated = elements.select("post_id", micros("ts").alias("t0")).withColumn("day0", floor_div(F.col("t0"), DAY_MICROS))
+    changes = dated.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(horizon_days)))).select(
+        "post_id",
+        (F.col("day0") + F.col("j")).alias("day"),
+        (F.col("t0") + F.col("j") * F.lit(DAY_MICROS)).alias("t"),
+        F.when(F.col("j") == 0, F.lit(INITIAL_SCORE)).when(F.col("j") == horizon_days, F.lit(-left)).otherwise(F.lit(-1)).cast("bigint").alias("delta"),
     )
-    per_day = deltas.groupBy("post_id", "day").agg(F.sum("delta").alias("day_delta"))
-    by_day = Window.partitionBy("post_id").orderBy("day")
-    per_day = per_day.withColumn(
-        "before", F.coalesce(F.sum("day_delta").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    carried = dated.groupBy("post_id", "day0").agg(F.count("*").alias("n")).withColumn(
+        "j", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
+    ).select(
+        "post_id",
+        (F.col("day0") + F.col("j")).alias("day"),
+        F.lit(None).cast("bigint").alias("t"),  # sorts before the changes of the day
+        (F.col("n") * (INITIAL_SCORE + 1 - F.col("j"))).alias("delta"),
     )
     in_day = Window.partitionBy("post_id", "day").orderBy("t")
     points = (
-        deltas.join(per_day.select("post_id", "day", "before"), ["post_id", "day"])
-        .withColumn("score", F.col("before") + F.sum("delta").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("prev", F.coalesce(F.lag("score").over(in_day), F.col("before")))
-        .withColumn("boundary", F.col("score") != F.col("prev"))
-        .withColumn(
-            "next_local",
-            F.min(F.when(F.col("boundary"), F.col("t"))).over(in_day.rowsBetween(1, Window.unboundedFollowing)),
-        )
+        changes.unionByName(carried)
+        .repartition("post_id", "day")
+        .groupBy("post_id", "day", "t")
+        .agg(F.sum("delta").alias("delta"))
+        .withColumn("score", F.sum("delta").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("t").isNotNull() & (F.col("delta") != 0))
+        .withColumns({"next": F.lead("t").over(in_day), "is_first": F.lag("t").over(in_day).isNull()})
     )
-    first_boundary = points.where(F.col("boundary")).groupBy("post_id", "day").agg(F.min("t").alias("first_b"))
-    first_boundary = first_boundary.withColumn(
-        "next_day_b", F.min("first_b").over(by_day.rowsBetween(1, Window.unboundedFollowing))
-    )
-    starts = points.where(F.col("boundary") & (F.col("score") > 0)).join(
-        first_boundary.select("post_id", "day", "next_day_b"), ["post_id", "day"]
-    )
-    return starts.select(
-        "post_id",
-        F.timestamp_micros("t").alias("start_ts"),
-        F.timestamp_micros(F.coalesce("next_local", "next_day_b")).alias("end_ts"),
-        "score",
+    points = cut(points.select("post_id", "t", "score", "next", "is_first"), "score_changes")
+    # Two rows per thread and day at most.
+    edges = points.where(F.col("is_first") | F.col("next").isNull())
+    later = F.lead("t").over(Window.partitionBy("post_id").orderBy("t"))
+    last = edges.withColumn("later", later).where(F.col("next").isNull()).select("post_id", "t", "score", F.col("later").alias("next"))
+    return points.where(F.col("next").isNotNull()).select("post_id", "t", "score", "next").unionByName(last).where(F.col("score") > 0).select(
+        "post_id", F.timestamp_micros("t").alias("start_ts"), F.timestamp_micros("next").alias("end_ts"), "score"
     )
 
 
