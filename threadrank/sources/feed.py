@@ -136,6 +136,12 @@ def typed(parsed: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def typed_schema(topic: str) -> str:
+    """The columns of :func:`typed`."""
+    types = {"time": "timestamp", "text": "string"}
+    return ", ".join(["seq bigint", "batch_no bigint", *[f"{name} {types.get(kind, 'bigint')}" for name, kind, _ in LAYOUTS[topic][1]]])
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """Quarantined lines: ``seq, batch_no, topic, value, reason``."""
     return parsed.where(F.col("reason").isNotNull()).select("seq", "batch_no", "topic", "value", "reason")
