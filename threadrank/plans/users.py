@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadrank.operators import scoring
 from threadrank.plans import inputs
 from threadrank.plans.sql_common import with_threads
-from threadrank.session import prepare
+from threadrank.session import cut, prepare
 from threadrank.sources.tables import read_table
 
 COUNTS = ("n_posts", "n_comments", "likes_given", "likes_received", "n_friends")
@@ -68,7 +68,7 @@ def friend_feeds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
     A friend's element counts as in the thread scores at the final clock. Elements
     are summed up per author and thread before friends are looked up, so a busy
-    author brings one row per thread to each friend.
+    author brings one row per thread to each friend at most.
     """
     clock = scoring.clock_micros(inputs.elements(spark, data_dir))
     since = scoring.horizon_start(clock or 0)
@@ -79,12 +79,42 @@ def friend_feeds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     points = scoring.element_ages(written, clock).join(authors, "seq").groupBy("friend", "post_id").agg(F.sum("score").alias("points"))
     pairs = read_table(spark, data_dir, "friendships").select("user_id_1", "user_id_2").where("user_id_1 != user_id_2")
     friends = pairs.toDF("user_id", "friend").unionByName(pairs.toDF("friend", "user_id")).distinct()
-    scores = friends.join(points, "friend").groupBy("user_id", "post_id").agg(F.sum("points").alias("score"))
+    return feeds_of_friends(friends, cut(points, "author_points"), k)
+
+
+def feeds_of_friends(friends: DataFrame, points: DataFrame, k: int = 3) -> DataFrame:
+    """Per user, the ``k`` threads with the most points of all friends: ``user_id, rank, post_id, score``.
+
+    ``friends`` has one row per ``user_id`` and ``friend``, ``points`` one per
+    ``friend`` and ``post_id``, all of them positive.
+    """
+    found = feed_candidates(friends, points, k)
+    busiest = points.select(F.col("friend").alias("busiest"), "post_id", F.col("points").alias("more"))
+    scores = found.join(busiest, ["busiest", "post_id"], "left").select("user_id", "post_id", (F.col("points") + F.coalesce("more", F.lit(0))).alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "post_id")
     ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("user_id", F.col("rank").cast("bigint").alias("rank"), "post_id", F.col("score").cast("bigint").alias("score"))
 
 
+def feed_candidates(friends: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """The threads that can be among a user's best: ``user_id, busiest, post_id, points``.
+
+    ``busiest`` is the user's friend with the most threads, whose points are not in
+    ``points`` yet. A thread in which only that friend is active is behind the
+    friend's own ``k`` best, so no others of the friend's threads are taken. An
+    author who writes everywhere and has many friends thus costs ``k`` rows for each.
+    """
+    threads = points.groupBy("friend").agg(F.count("*").alias("n"))
+    known = cut(friends.join(threads, "friend"), "active_friends")
+    busiest = known.groupBy("user_id").agg(F.max(F.struct("n", "friend")).getField("friend").alias("busiest"))
+    placed = cut(known.join(busiest, "user_id").select("user_id", "friend", "busiest"), "placed_friends")
+    best = Window.partitionBy("friend").orderBy(F.col("points").desc(), "post_id")
+    leading = points.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("friend", "post_id", F.lit(0).alias("points"))
+    others = placed.where("friend != busiest").join(points, "friend")
+    rows = others.unionByName(placed.where("friend = busiest").join(leading, "friend"))
+    return rows.groupBy("user_id", "busiest", "post_id").agg(F.sum("points").alias("points"))
+
+
 FRIEND_FEEDS_SQL = with_threads("""
 , clock AS (SELECT ts AS now FROM elements ORDER BY seq DESC LIMIT 1),
 wrote AS (SELECT seq, ts, post_id, user_id FROM p UNION ALL SELECT seq, ts, post_id, user_id FROM roots),
