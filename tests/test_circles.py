@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 
 from test_resumed_jobs import runs
+from threadrank.operators import circles
 from threadrank.streaming.circles import friend_circle_changes
 
 
@@ -57,3 +58,27 @@ def test_job_equals_a_replay_wherever_it_is_stopped(spark, tmp_path):
     want = replay(topics)
     assert sorted((r.seq, r.rank, r.comment_id, r.circle_size) for r in got) == want
     assert max(size for *_, size in want) > 3
+
+
+def test_comments_liked_by_single_users_are_bounded(spark, monkeypatch):
+    start, sizes = datetime(2020, 1, 1), {}
+    dice = random.Random(5)
+    ids = dice.sample(range(1000, 9000), 600)
+    topics = {"comments": [(2 * i, i, start + timedelta(minutes=40 * i), c, 1) for i, c in enumerate(ids)], "friendships": []}
+    topics["likes"] = [(2 * i + 1, i, start + timedelta(minutes=40 * i + 1), 1 + i % 7, c) for i, c in enumerate(ids)]
+    cut = circles.cut
+
+    def counted(df, name):
+        table = cut(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(circles, "cut", counted)
+    columns = {"comments": "comment_id bigint, x bigint", "likes": "user_id bigint, comment_id bigint", "friendships": "user_id_1 bigint, user_id_2 bigint"}
+    tables = [spark.createDataFrame(topics[t], f"seq bigint, batch_no bigint, ts timestamp, {c}") for t, c in columns.items()]
+    got = circles.circle_boards(*tables).collect()
+    want = {}
+    for seq, _, comment, size in replay(topics):
+        want.setdefault(seq, []).append((comment, size))
+    assert {r.seq: [tuple(e) for e in r.board] for r in got} == want
+    assert sizes["contenders"] < 600  # not each comment in every bucket in which it stands

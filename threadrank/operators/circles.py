@@ -15,6 +15,7 @@ compared with the bucket's events one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -125,17 +126,31 @@ def circle_boards(comments: DataFrame, likes: DataFrame, friendships: DataFrame,
         spread = some.where(start <= stop).withColumn("bucket", F.explode(F.sequence(start, stop)))
         return spread.select("comment_id", "size", "since", "until", "ends", "bucket").join(buckets, "bucket").where("ends > t_lo")
 
+    def kth(some: DataFrame, place: str) -> DataFrame:
+        """The last of the first ``k`` comments that stand through all of a place: no later one can be on a board there."""
+        best = Window.partitionBy(place).orderBy(F.col("size").desc(), "comment_id")
+        stands = some.where("since <= lo and (until is null or until > lo) and ends > t_hi")
+        ranked = stands.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
+        return ranked.where(F.col("nth") == k).select(place, F.col("size").alias("least"), F.col("comment_id").alias("least_id"))
+
+    within_bound = "least is null or size > least or (size = least and comment_id <= least_id)"
     # Comments that only single users like matter where too few have a larger circle.
     circles = in_buckets(steps.where("size > 1"), F.col("from_bucket"), F.col("to_bucket"))
-    stands = "since <= lo and (until is null or until > lo) and ends > t_hi"
-    best = Window.partitionBy("bucket").orderBy(F.col("size").desc(), "comment_id")
-    kth = circles.where(stands).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
-    bound = cut(kth.where(F.col("place") == k).select("bucket", F.col("size").alias("least"), F.col("comment_id").alias("least_id")), "bounds")
+    bound = cut(kth(circles, "bucket"), "bounds")
     low, high = buckets.join(bound, "bucket", "left_anti").agg(F.min("bucket"), F.max("bucket")).first()
     if low is not None:
-        single = in_buckets(steps.where("size = 1"), F.greatest("from_bucket", F.lit(low)), F.least("to_bucket", F.lit(high)))
-        circles = circles.unionByName(single)
-    likely = circles.join(bound, "bucket", "left").where("least is null or size > least or (size = least and comment_id <= least_id)")
+        # There are very many of them, so they are first bounded over spans of buckets, then in each bucket.
+        width = max(1, isqrt(end))
+        span = F.expr(f"bucket div {width}")
+        spans = buckets.groupBy(span.alias("span")).agg(F.min("lo").alias("lo"), F.max("t_hi").alias("t_hi"))
+        some = steps.where("size = 1").withColumns({"start": F.greatest("from_bucket", F.lit(low)), "stop": F.least("to_bucket", F.lit(high))})
+        reached = F.explode(F.sequence(F.expr(f"start div {width}"), F.expr(f"stop div {width}")))
+        some = some.where("start <= stop").withColumn("span", reached).join(spans, "span")
+        some = cut(some.join(kth(some, "span"), "span", "left").where(within_bound), "single_likes")
+        first_in, last_in = F.greatest("start", F.col("span") * width), F.least("stop", F.col("span") * width + (width - 1))
+        circles = circles.unionByName(in_buckets(some, first_in, last_in).join(bound, "bucket", "left_anti"))
+        bound = cut(kth(circles, "bucket"), "bounds")
+    likely = cut(circles.join(bound, "bucket", "left").where(within_bound), "contenders")
 
     standing = events.join(likely.select("bucket", "comment_id", "size", "since", "until", "ends"), "bucket").where(
         "since <= seq and (until is null or until > seq) and ends > t"
