@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threadrank.streaming import jobs
 from threadrank.streaming.sinks import append_tables, read_or_empty, table_exists
 
 
@@ -21,3 +22,20 @@ def test_tables_written_together_take_each_row_once(spark, tmp_path):
         append_tables({full: rows, empty: rows.where("seq > 5")})
     assert sorted(r.seq for r in spark.read.parquet(full).collect()) == [1, 2]
     assert not table_exists(spark, empty)
+
+
+def test_snapshot_messages_are_parsed_once(spark, tmp_path, monkeypatch):
+    plans, write = [], jobs.append_new
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(jobs, "append_new", watched)
+    # A message made up for the test.
+    good = "2020-01-02T00:00:00.000+0000>>2020-01-01T00:00:00.000+0000|7|1|text|name"
+    batch = spark.createDataFrame([(1, 1, good), (2, 1, "no snapshot")], "seq bigint, batch_no bigint, value string")
+    jobs.snapshot_batch(str(tmp_path))(batch, 0)
+    assert len(plans) == 2 and not any("split(" in plan for plan in plans)
+    assert [tuple(r) for r in jobs.snapshot_scores_table(spark, str(tmp_path)).collect()] == [(1, 7, 9)]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").first()["value"] == "no snapshot"
